@@ -29,7 +29,7 @@ def strict_decimal(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A date only when the text is exactly YYYY-MM-DD and names a real day; else null."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def round2(x: Column) -> Column:
