@@ -20,8 +20,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerflow._shipping import ship_by_value
+
 from tickerflow.functions.values import UNICODE_SPACE_RUN
 
+ship_by_value()
+
 _HIDDEN = (r"(?is)<!--.*?-->"
            r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
            r"|<style\b[^>]*>.*?(?:</style\s*>|\z)")
