@@ -19,6 +19,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickerflow._shipping import ship_by_value
 
@@ -39,7 +40,7 @@ _TAG = r"""<[A-Za-z/!?](?:[^>"']|"[^"]*"|'[^']*')*>"""
 _LOOSE_TAG = r"<[^>]+>"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def unescape_entities(texts: pd.Series) -> pd.Series:
     """Decode HTML character references once (named, decimal and hexadecimal)."""
     return texts.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
