@@ -54,8 +54,11 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[
     if existing is not None:
         stored = existing.select(*keys)
         new_rows = batch.join(stored, _key_match(batch, stored, keys), "left_anti")
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if parts:
+        new_rows = new_rows.hint("rebalance", *parts)
     writer = new_rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
     return None

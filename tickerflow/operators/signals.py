@@ -37,18 +37,24 @@ def keyed_filings(records: DataFrame) -> DataFrame:
 
 def with_short_volume(filings: DataFrame, days: DataFrame, tolerance_days: int = 7) -> DataFrame:
     """Each keyed filing with the ticker's latest trading day strictly before the filing
-    day and at most ``tolerance_days`` before it (left as-of join; no look-ahead)."""
-    cand = filings.select("raw_link", "ticker", F.explode(_days_back("filing_day", 1, tolerance_days)).alias("trade_day"))
-    vol = days.select("ticker", "trade_day", "short_volume", "darkpool_volume", "dp_percentage")
-    best = (cand.join(vol, ["ticker", "trade_day"])
-            .groupBy("raw_link")
-            .agg(F.max_by(F.struct("trade_day", "short_volume", "darkpool_volume", "dp_percentage"),
-                          F.col("trade_day")).alias("m")))
-    return (filings.join(best, "raw_link", "left")
-            .select("raw_link", "form_type", "ticker", "filing_day", F.col("m.trade_day").alias("trade_day"),
-                    F.col("m.short_volume").alias("short_volume"), F.col("m.darkpool_volume").alias("darkpool_volume"),
-                    F.col("m.dp_percentage").alias("dp_percentage"),
-                    F.datediff("filing_day", F.col("m.trade_day")).alias("days_before")))
+    day and at most ``tolerance_days`` before it (left as-of join; no look-ahead).
+
+    Every filing is expanded into its candidate days, left-joined to the volume on
+    (ticker, day) and folded back per filing, so the filings are read once and a filing
+    with no volume in the window keeps its row with nulls.
+    """
+    cand = filings.select("raw_link", "form_type", "ticker", "filing_day",
+                          F.explode(_days_back("filing_day", 1, tolerance_days)).alias("trade_day"))
+    vol = days.select("ticker", "trade_day", F.struct("trade_day", "short_volume", "darkpool_volume",
+                                                      "dp_percentage").alias("v"))
+    best = (cand.join(vol, ["ticker", "trade_day"], "left")
+            .groupBy("raw_link", "form_type", "ticker", "filing_day")
+            .agg(F.max_by(F.col("v"), F.col("v.trade_day")).alias("m")))
+    return best.select("raw_link", "form_type", "ticker", "filing_day", F.col("m.trade_day").alias("trade_day"),
+                       F.col("m.short_volume").alias("short_volume"),
+                       F.col("m.darkpool_volume").alias("darkpool_volume"),
+                       F.col("m.dp_percentage").alias("dp_percentage"),
+                       F.datediff("filing_day", F.col("m.trade_day")).alias("days_before"))
 
 
 def shelf_offerings(filings: DataFrame) -> DataFrame:
@@ -148,15 +154,17 @@ def news_before(spikes: DataFrame, records: DataFrame, days: int = 3) -> DataFra
 
 
 def news_context(filings: DataFrame, records: DataFrame, days: int = 1) -> DataFrame:
-    """Per keyed filing, the stories naming its ticker published within ``days`` days."""
+    """Per keyed filing, the stories naming its ticker published within ``days`` days.
+
+    Filings are left-joined to the stories on (ticker, day) and folded back per filing,
+    so each filing keeps exactly one row, with an empty list when nothing matches.
+    """
     st = dated_stories(records)
     cand = st.select("story_id", "pub_day", F.explode("tickers").alias("ticker")).select(
         "story_id", "ticker", F.explode(F.sequence(F.date_sub("pub_day", days), F.date_add("pub_day", days))).alias("filing_day"))
-    hits = (filings.select("raw_link", "ticker", "filing_day").join(cand, ["ticker", "filing_day"])
-            .groupBy("raw_link").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("story_id")).alias("ids")))
-    return (filings.join(hits, "raw_link", "left")
-            .select("raw_link", "ticker", "filing_day", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_stories"),
-                    F.coalesce("ids", F.array().cast("array<string>")).alias("story_ids")))
+    joined = filings.select("raw_link", "ticker", "filing_day").join(cand, ["ticker", "filing_day"], "left")
+    return (joined.groupBy("raw_link", "ticker", "filing_day")
+            .agg(F.count("story_id").alias("n_stories"), F.sort_array(F.collect_list("story_id")).alias("story_ids")))
 
 
 def activity_summary(records: DataFrame, flow: DataFrame, news: DataFrame, load: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.values import strict_date, utc_day
 from tickerflow.operators import filings as ops
 from tickerflow.operators.incremental import append_new, exclude_seen
+from tickerflow.plans.staging import write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.filing_feed import entry_dropped, entry_without_href, feed_entries as parse_feed_entries
 from tickerflow.sources.filing_feed import parse_snapshots
@@ -32,14 +33,21 @@ def first_seen_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_seen_filings(matching_entries(spark, data_dir))
 
 
-def resolved_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All first-seen filings with record fields and rejection reasons."""
-    return ops.resolve_filings(first_seen_filings(spark, data_dir), read_table(spark, data_dir, "submissions"))
+def resolved_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
+    """All first-seen filings with record fields and rejection reasons.
+
+    ``forms`` keeps only filings first seen on those polled forms.  The filter is applied
+    right after the first-sighting step, before any submission is joined or parsed.
+    """
+    first = first_seen_filings(spark, data_dir)
+    if forms is not None:
+        first = first.where(F.col("poll_form").isin(list(forms)))
+    return ops.resolve_filings(first, read_table(spark, data_dir, "submissions"))
 
 
-def filing_records_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_records_view(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
     """Accepted filings in the record shape, without writing anything."""
-    return ops.records_of(resolved_filings(spark, data_dir))
+    return ops.records_of(resolved_filings(spark, data_dir, forms))
 
 
 def filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +63,7 @@ def filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = ops.resolve_filings(first, read_table(spark, data_dir, "submissions"))
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (ops.with_filing_day(ops.records_of(resolved)).write.partitionBy("filing_day")
-         .parquet(f"{out}/records"))
+        write_partitioned(ops.with_filing_day(ops.records_of(resolved)), f"{out}/records", "filing_day")
         ops.rejected_of(resolved).write.parquet(f"{out}/rejected")
     finally:
         resolved.unpersist()
@@ -200,7 +207,7 @@ def form_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insider_filing_delay(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
     """Days from each insider transaction to the first sighting of its filing."""
-    recs = filing_records_view(spark, data_dir).where(F.col("form_type") == ops.INSIDER_FORM)
+    recs = filing_records_view(spark, data_dir, [ops.INSIDER_FORM])
     tx_day = strict_date(F.col("transaction_date"))
     filing_day = utc_day(F.col("first_poll_ts"))
     out = recs.select("raw_link", "ticker", tx_day.alias("tx_day"), filing_day.alias("filing_day"))
@@ -212,7 +219,7 @@ def insider_filing_delay(spark: SparkSession, data_dir: str, late_after_days: in
 def latest_insider_filings(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The most recently first-seen form 4 records (a top-k report)."""
     from pyspark.sql.window import Window
-    recs = filing_records_view(spark, data_dir).where(F.col("form_type") == ops.INSIDER_FORM)
+    recs = filing_records_view(spark, data_dir, [ops.INSIDER_FORM])
     top = recs.orderBy(F.desc("first_poll_ts"), F.asc("raw_link")).limit(limit)
     w = Window.orderBy(F.desc("first_poll_ts"), F.asc("raw_link"))
     return top.select(F.row_number().over(w).alias("rank"), "raw_link", "first_poll_ts", "ticker",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import short_volume as ops
 from tickerflow.operators.incremental import append_new
+from tickerflow.plans.staging import write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def short_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     file.  Returns the stored rows."""
     out = fresh_path(spark, "short_volume_daily")
     lines = _lines(spark, data_dir)
-    ops.daily_rows(lines).write.partitionBy("file_date").parquet(f"{out}/rows")
+    write_partitioned(ops.daily_rows(lines), f"{out}/rows", "file_date")
     ops.file_counts(lines).write.parquet(f"{out}/file_counts")
     return spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/rows").select(*ops.DAILY_COLUMNS)
 

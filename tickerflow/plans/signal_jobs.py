@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators import short_volume as sv
 from tickerflow.operators import signals as ops
 from tickerflow.plans import filing_jobs, news_jobs, short_volume_jobs
-from tickerflow.plans.staging import stage
+from tickerflow.plans.staging import stage, write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.tables import read_table
 
@@ -17,14 +17,19 @@ SIGNALS_SCHEMA = ("raw_link string, form_type string, ticker string, trade_day d
                   "filing_day date")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filing_jobs.filing_records_view(spark, data_dir)
+def _records(spark: SparkSession, data_dir: str, forms=None) -> DataFrame:
+    return filing_jobs.filing_records_view(spark, data_dir, forms)
 
 
 def _trades(records: DataFrame) -> DataFrame:
     return records.where(F.col("form_type") == "4")
 
 
+def _insider_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form 4 records only: other forms are dropped before their submissions are read."""
+    return _records(spark, data_dir, ["4"])
+
+
 def _ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.ticker_days(sv.first_arrivals(short_volume_jobs.daily_rows_view(spark, data_dir)))
 
@@ -36,13 +41,19 @@ def filings_with_short_volume(spark: SparkSession, data_dir: str, tolerance_days
 
 
 def shelf_offering_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each 424B5 takedown with the issuer's latest earlier shelf registration."""
-    return ops.shelf_offerings(ops.keyed_filings(_records(spark, data_dir)))
+    """Each 424B5 takedown with the issuer's latest earlier shelf registration.
+
+    Only the four forms involved are parsed, and their keys are staged once because the
+    takedowns, the shelves and the final join all read them.
+    """
+    recs = _records(spark, data_dir, [ops.TAKEDOWN_FORM, *ops.SHELF_FORMS])
+    keyed = stage(spark, ops.keyed_filings(recs).select("raw_link", "ticker", "form_type", "filing_day"), "shelf_keys")
+    return ops.shelf_offerings(keyed)
 
 
 def insider_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares bought, sold and net per issuer and transaction day, with a running net."""
-    return ops.net_flow(_trades(_records(spark, data_dir)))
+    return ops.net_flow(_insider_records(spark, data_dir))
 
 
 def top_insider_net_sellers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -64,7 +75,7 @@ def risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     shelves = ops.shelf_offerings(filings)
     trailing = ops.trailing_net(filings, ops.net_flow(_trades(records)))
     out = fresh_path(spark, "risk_signals")
-    ops.risk_flags(context, spikes, shelves, trailing).write.partitionBy("filing_day").parquet(out)
+    write_partitioned(ops.risk_flags(context, spikes, shelves, trailing), out, "filing_day")
     return spark.read.schema(SIGNALS_SCHEMA).parquet(out).select(
         "raw_link", "form_type", "ticker", "filing_day", "trade_day", "dp_percentage", "short_spike", "shelf_use",
         "insider_net_30d", "net_selling", "n_flags")
@@ -73,7 +84,7 @@ def risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def insider_trades_before_spikes(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
     """Insider trades dated within ten days before a short-volume spike of the issuer."""
     spikes = sv.short_spikes(_ticker_days(spark, data_dir))
-    return ops.trades_before_spikes(spikes, _trades(_records(spark, data_dir)), days)
+    return ops.trades_before_spikes(spikes, _insider_records(spark, data_dir), days)
 
 
 def news_before_spikes(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
