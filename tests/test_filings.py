@@ -34,3 +34,24 @@ def test_feed_entries_match_plain_python(spark, data_root, folder):
     got = _counter(filing_jobs.feed_entries(spark, path).collect())
     want = _counter(brute.feed_entries(path))
     assert got == want, diff(got, want)
+
+
+CASES = {
+    "insider_transactions_all": lambda path: brute.all_transactions(path),
+    "filing_header_fields": lambda path: brute.header_fields(path),
+    "primary_documents": lambda path: brute.primary_documents(path),
+    "filing_term_matches": lambda path: brute.term_matches(path, filing_jobs.RISK_TERMS),
+    "filing_text_stats": lambda path: brute.text_stats(path),
+    "feed_snapshot_health": lambda path: brute.snapshot_health(path),
+    "filing_ingest_counts": lambda path: brute.ingest_counts(path),
+    "filing_relistings": lambda path: brute.relistings(path),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_filing_query_matches_plain_python(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    got = _counter(getattr(filing_jobs, name)(spark, path).collect())
+    want = _counter(CASES[name](path))
+    assert got == want, diff(got, want)

@@ -9,11 +9,11 @@ import duckdb
 import pytest
 
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
-from tickerflow.plans import news_jobs, short_volume_jobs
+from tickerflow.plans import filing_jobs, news_jobs, short_volume_jobs
 from tickerflow.sources.tables import TABLE_SCHEMAS, table_path
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tickerflow" / "plans" / "sql"
-MODULES = [short_volume_jobs, news_jobs]
+MODULES = [short_volume_jobs, news_jobs, filing_jobs]
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
