@@ -24,8 +24,12 @@ def first_seen(df: DataFrame, key: str | Sequence[str], order: Sequence[Column])
 
 
 def exclude_seen(df: DataFrame, seen: DataFrame, key: str, seen_key: str = "key") -> DataFrame:
-    """Rows whose ``key`` is not among the handled keys (exact comparison)."""
-    handled = seen.select(F.col(seen_key).alias("_seen_key")).where(F.col("_seen_key").isNotNull())
+    """Rows whose ``key`` is not among the handled keys (exact comparison).
+
+    A key may be recorded by several runs; the handled keys are made distinct first (a
+    partial aggregation), so a key stored many times is one row in the join.
+    """
+    handled = seen.select(F.col(seen_key).alias("_seen_key")).where(F.col("_seen_key").isNotNull()).distinct()
     return df.join(handled, df[key] == handled["_seen_key"], "left_anti")
 
 

@@ -107,16 +107,21 @@ def load_rows(daily: DataFrame) -> DataFrame:
     return first_arrivals(daily).select(*LOAD_COLUMNS)
 
 
-def ticker_days(arrivals: DataFrame) -> DataFrame:
+def ticker_days(rows: DataFrame) -> DataFrame:
     """One row per (normalised ticker, trade day) for per-ticker series.
 
-    Rows without a valid trade day are left out; tickers equal after trimming and
-    upper-casing keep the earliest (file_date, line_no).  Each ticker then has at most
-    one row per calendar day, which bounds every per-ticker window by the days covered.
+    ``rows`` are typed rows (or first arrivals).  Rows without a valid trade day are left
+    out; among rows equal in trimmed, upper-cased ticker and trade day the earliest
+    (file_date, line_no) wins.  That is also the first arrival of its raw key, so one
+    aggregation over the typed rows gives the same result as deduplicating twice.  Each
+    ticker then has at most one row per calendar day, which bounds every per-ticker
+    window by the days covered.
     """
+    if "trade_day" not in rows.columns:
+        rows = rows.withColumn("trade_day", strict_date(F.col("trading_date")))
     best = F.min_by(F.struct("short_volume", "darkpool_volume", "dp_percentage"),
                     F.struct("file_date", "line_no"))
-    return (arrivals.where(F.col("trade_day").isNotNull())
+    return (rows.where(F.col("trade_day").isNotNull())
             .groupBy(norm_ticker(F.col("ticker")).alias("ticker"), "trade_day")
             .agg(best.alias("r"))
             .select("ticker", "trade_day", "r.short_volume", "r.darkpool_volume", "r.dp_percentage"))

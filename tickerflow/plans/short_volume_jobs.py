@@ -96,7 +96,7 @@ def short_volume_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.ticker_days(ops.first_arrivals(daily_rows_view(spark, data_dir)))
+    return ops.ticker_days(daily_rows_view(spark, data_dir))
 
 
 def top_short_share_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -132,9 +132,9 @@ def ticker_short_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_market_short_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled short share of the whole market per trade day, with spike counts."""
-    arrivals = ops.first_arrivals(daily_rows_view(spark, data_dir))
-    spikes = ops.short_spikes(ops.ticker_days(arrivals))
-    return ops.market_share(arrivals.select(*ops.LOAD_COLUMNS), spikes)
+    daily = daily_rows_view(spark, data_dir)
+    spikes = ops.short_spikes(ops.ticker_days(daily))
+    return ops.market_share(ops.load_rows(daily), spikes)
 
 
 def short_share_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

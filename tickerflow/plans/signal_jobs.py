@@ -31,7 +31,7 @@ def _insider_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.ticker_days(sv.first_arrivals(short_volume_jobs.daily_rows_view(spark, data_dir)))
+    return sv.ticker_days(short_volume_jobs.daily_rows_view(spark, data_dir))
 
 
 def filings_with_short_volume(spark: SparkSession, data_dir: str, tolerance_days: int = 7) -> DataFrame:
