@@ -59,3 +59,15 @@ def utc_day_of_epoch_ms(ms: Column) -> Column:
 def collapse_space(text: Column) -> Column:
     """Replace every run of Unicode whitespace with one space."""
     return F.regexp_replace(text, UNICODE_SPACE_RUN, " ")
+
+
+def evaluate_once(df, **columns: Column):
+    """Add costly columns so that they are computed exactly once per row.
+
+    The optimizer pushes a filter below the projection that defines the columns it
+    tests and substitutes their definitions, so a filter on a parsed document would
+    parse it again.  Producing the columns from a one-row generator (``inline`` of a
+    one-element array) keeps them as plain references: filters on them stay above.
+    """
+    one = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(one))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.html import finish_text, strip_markup_loosely, strip_tags, unescape_entities
-from tickerflow.functions.values import strict_decimal, utc_day
+from tickerflow.functions.values import evaluate_once, strict_decimal, utc_day
 from tickerflow.operators.incremental import first_seen
 from tickerflow.sources.submissions import (company_name, distinct_submissions, header_ticker,
                                             primary_document, submission_link_of, xml_block)
@@ -99,8 +99,8 @@ def parse_ownership(df: DataFrame) -> DataFrame:
     is_form4 = F.col("poll_form") == INSIDER_FORM
     block = F.when(is_form4, xml_block(F.col("content")))
     parsed = F.from_xml(F.col("_block"), FORM4_SCHEMA, _XML_OPTIONS)
-    return (df.withColumn("_block", block)
-            .withColumn("_own", F.when(F.col("_block").isNotNull(), parsed))
+    with_block = evaluate_once(df, _block=block)
+    return (evaluate_once(with_block, _own=F.when(F.col("_block").isNotNull(), parsed))
             .withColumn("_xml_ok", F.col("_own").isNotNull() & F.col("_own._corrupt_record").isNull())
             .withColumn("_txs", F.when(F.col("_xml_ok") & F.col("_block").rlike(_OWNERSHIP_ROOT),
                                        F.col("_own.nonDerivativeTable.nonDerivativeTransaction"))))

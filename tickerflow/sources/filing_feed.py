@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.functions.values import evaluate_once
+
 FEED_SCHEMA = ("entry array<struct<title: array<string>, link: array<struct<_href: string>>>>, "
                "_corrupt_record string")
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
@@ -20,7 +22,7 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``usable`` (well-formed body) and ``entries`` (array, empty when unusable)."""
     doc = F.from_xml(F.col("body"), FEED_SCHEMA, XML_OPTIONS)
-    return (snapshots.withColumn("_doc", doc)
+    return (evaluate_once(snapshots, _doc=doc)
             .withColumn("usable", F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull())
             .withColumn("entries", F.when(F.col("usable"), F.coalesce(F.col("_doc.entry"), F.array())))
             .drop("_doc"))
@@ -49,8 +51,9 @@ def feed_entries(snapshots: DataFrame) -> DataFrame:
 
     Positions count dropped entries too.  Repeated snapshot rows give their entries again.
     """
-    parsed = parse_snapshots(snapshots).where(F.col("usable"))
-    exploded = parsed.select("poll_ts", "poll_form", F.posexplode("entries").alias("pos", "e"))
+    # Unusable snapshots have null entries, which posexplode turns into no rows; no
+    # separate filter is needed (one would parse every body a second time).
+    exploded = parse_snapshots(snapshots).select("poll_ts", "poll_form", F.posexplode("entries").alias("pos", "e"))
     return (exploded.where(~entry_dropped(F.col("e")))
             .select("poll_ts", "poll_form", F.col("pos").cast("int").alias("pos"),
                     _title(F.col("e")).alias("title"),

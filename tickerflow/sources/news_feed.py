@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.functions.values import evaluate_once
+
 # Explicit schema of a story element: field -> Spark type it is read as.
 STORY_SCHEMA = {"id": "string", "title": "string", "url": "string", "time": "bigint", "tags": "array<string>"}
 
@@ -28,10 +30,10 @@ def parse_news_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'null_body', 'bad_json' or 'no_stories') and ``stories``
     (array of variants; null unless ok).  A JSON null ``stories`` counts as absent."""
     doc = F.try_parse_json(F.col("body"))
-    stories = F.try_variant_get(doc, "$.stories", "array<variant>")
+    stories = F.try_variant_get(F.col("_doc"), "$.stories", "array<variant>")
     status = (F.when(F.col("body").isNull(), "null_body").when(F.col("_doc").isNull(), "bad_json")
               .when(F.col("stories").isNull(), "no_stories").otherwise("ok"))
-    return (snapshots.withColumn("_doc", doc)
+    return (evaluate_once(snapshots, _doc=doc)
             .withColumn("stories", stories)
             .withColumn("status", status)
             .drop("_doc"))
