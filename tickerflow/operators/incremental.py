@@ -33,6 +33,16 @@ def exclude_seen(df: DataFrame, seen: DataFrame, key: str, seen_key: str = "key"
     return df.join(handled, df[key] == handled["_seen_key"], "left_anti")
 
 
+def next_batch_id(seen: DataFrame) -> int:
+    """The batch id after the largest one recorded (0 for an empty table).
+
+    One aggregated number comes back to the driver; it is then a literal in the plan, so
+    tagging new keys with it needs no join.
+    """
+    last = seen.agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 

@@ -75,10 +75,12 @@ class FolderTransport:
     """Drop each message as a JSON file in ``{folder}/{endpoint}/``, named by its key.
 
     Writing the same key again replaces the file, so repeated sends leave one copy.
+    The folder is a POSIX path (a mounted shared folder on a cluster); a ``file:`` URI,
+    as Spark reports its own folders, is turned into that path.
     """
 
     def __init__(self, folder: str, token: str | None = None):
-        self.folder = folder
+        self.folder = _posix_path(folder)
         self.token = token
 
     def send(self, endpoint: str, key: str, payload: str) -> tuple[bool, int | None, str | None]:
@@ -93,6 +95,16 @@ class FolderTransport:
         return True, 200, None
 
 
+def _posix_path(path: str) -> str:
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"the folder transport needs a mounted folder, not {path}")
+    return path
+
+
 def deliver(messages: DataFrame, transport) -> DataFrame:
     """Send every message through ``transport`` on the executors; one receipt each.
 

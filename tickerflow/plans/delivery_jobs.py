@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import sinks
-from tickerflow.operators.incremental import exclude_seen
+from tickerflow.operators.incremental import exclude_seen, next_batch_id
 from tickerflow.plans import filing_jobs, news_jobs, short_volume_jobs
 from tickerflow.plans.staging import stage
 from tickerflow.session import fresh_path
@@ -61,5 +61,4 @@ def seen_keys_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("raw_link").alias("key"))
     stories = news_jobs.records_view(spark, data_dir).select(F.col("story_id").alias("key"))
     new_keys = exclude_seen(emitted.unionByName(final_rejects).unionByName(stories).distinct(), seen, "key")
-    batch = seen.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0).cast("bigint")).alias("batch_id"))
-    return seen.unionByName(new_keys.crossJoin(batch))
+    return seen.unionByName(new_keys.withColumn("batch_id", F.lit(next_batch_id(seen)).cast("bigint")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import news as ops
 from tickerflow.operators.graph import connected_components
+from tickerflow.operators.incremental import next_batch_id
 from tickerflow.session import fresh_path
 from tickerflow.sources import news_feed
 from tickerflow.sources.tables import read_table
@@ -43,8 +44,8 @@ def news_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = ops.news_records(stories, seen).select(*ops.RECORD_COLUMNS)
     records.write.parquet(f"{out}/records")
     stored = spark.read.schema(RECORDS_SCHEMA).parquet(f"{out}/records")
-    next_batch = seen.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("batch_id"))
-    stored.select(F.col("story_id").alias("key")).crossJoin(next_batch).write.parquet(f"{out}/seen_keys")
+    stored.select(F.col("story_id").alias("key"),
+                  F.lit(next_batch_id(seen)).cast("bigint").alias("batch_id")).write.parquet(f"{out}/seen_keys")
     ops.ingest_counts(snapshots, stories).write.parquet(f"{out}/ingest_counts")
     return stored
 
