@@ -71,10 +71,18 @@ def first_seen_filings(matching: DataFrame) -> DataFrame:
 
 
 def attach_submissions(filings: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Left-join each filing to its submission file; ``content`` is null when none exists."""
-    subs = distinct_submissions(submissions)
+    """Left-join each filing to its submission file; ``content`` is null when none exists.
+
+    Submissions are first cut to the links the filings ask for (a semi-join on the link
+    alone, so only that small key set may be broadcast, and only when adaptive execution
+    measures it under the broadcast limit).  The bodies that remain are de-duplicated
+    and joined by link with a sort-merge join: they are shuffled at most once, keyed by
+    link, and never broadcast, since their size grows with the data.
+    """
     keyed = filings.withColumn("submission_link", submission_link_of(F.col("raw_link")))
-    return keyed.join(subs, "submission_link", "left")
+    wanted = keyed.select("submission_link")
+    subs = distinct_submissions(submissions.join(wanted, "submission_link", "left_semi"))
+    return keyed.join(subs.hint("merge"), "submission_link", "left")
 
 
 def _first_value(node) -> F.Column:

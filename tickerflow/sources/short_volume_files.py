@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickerflow.functions.values import evaluate_once
+
 MIN_FIELDS = 5
 
 
@@ -40,11 +42,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return removed) and ``fields`` (split on '|' with no quoting, empty pieces kept).
     The per-file header position is a one-row-per-file aggregate; its size is bounded by
     the number of calendar days covered, so it is broadcast to the lines.
+    The split is evaluated once per line (``evaluate_once``): filters on the fields then
+    run where the fields are made instead of being pushed, re-derived, into the scan.
     """
     headers = lines.groupBy("file_date").agg(F.min("line_no").alias("_header_no"))
     clean = F.regexp_replace(F.col("line"), r"\r\z", "")
-    return (lines.join(F.broadcast(headers), "file_date")
-            .withColumn("is_header", F.col("line_no") == F.col("_header_no"))
-            .drop("_header_no")
-            .withColumn("clean_line", clean)
-            .withColumn("fields", F.split(F.col("clean_line"), r"\|", -1)))
+    marked = (lines.join(F.broadcast(headers), "file_date")
+              .withColumn("is_header", F.col("line_no") == F.col("_header_no"))
+              .drop("_header_no"))
+    return evaluate_once(marked, clean_line=clean, fields=F.split(clean, r"\|", -1))

@@ -30,4 +30,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` with its explicit schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parquet splits at row groups, so a table landed as one file with one row group is
+    read by a single task, and every narrow step after it (line splitting, XML, JSON and
+    HTML parsing) would run on one core.  Such a scan is repartitioned round-robin to
+    the default parallelism.  A large table already yields more splits than cores and is
+    returned unchanged, so it gets no extra shuffle.  Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
