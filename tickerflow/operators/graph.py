@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tickerflow.session import storage_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex ``v`` with the smallest vertex ``label`` of its component.
 
     ``vertices`` has column ``v``; ``edges`` has ``root`` and ``v`` (undirected).
-    Stops when a round changes no label.
+    Runs until a round changes no label.  Labels only ever decrease, so this always
+    ends, and with pointer jumping it takes about log2 of the longest path rounds.
     """
     spark = vertices.sparkSession
     storage_root(spark)  # makes sure a checkpoint folder is registered
@@ -26,7 +27,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .unionByName(edges.select(F.col("v").alias("src"), F.col("root").alias("dst")))
             .distinct().checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = (both.join(labels, both["src"] == labels["v"])
                   .select(both["dst"].alias("v"), labels["label"].alias("label")))
         step = (labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label")))
