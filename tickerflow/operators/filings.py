@@ -219,11 +219,16 @@ def relistings(matching: DataFrame, min_gap_hours: int = 24) -> DataFrame:
                     "n_sightings", (F.col("_tmin") != F.col("_tmax")).alias("title_changed")))
 
 
+def term_counts(text: F.Column, terms: Sequence[str]) -> F.Column:
+    """Array of (term, n): non-overlapping, case-insensitive literal occurrences of each term."""
+    return F.array(*[F.struct(F.lit(t).alias("term"),
+                              F.regexp_count(text, F.lit("(?iu)" + _quote(t))).cast("bigint").alias("n"))
+                     for t in terms])
+
+
 def term_matches(texts: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Non-overlapping, case-insensitive literal occurrences of each term per filing."""
-    counts = F.array(*[F.struct(F.lit(t).alias("term"),
-                                F.regexp_count(F.col("raw_text"), F.lit("(?iu)" + _quote(t))).cast("bigint").alias("n"))
-                       for t in terms])
+    counts = term_counts(F.col("raw_text"), terms)
     return (texts.select("raw_link", "ticker", "form_type", F.explode(counts).alias("m"))
             .where(F.col("m.n") > 0)
             .select("raw_link", F.col("m.term").alias("term"), "ticker", "form_type",

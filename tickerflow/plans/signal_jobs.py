@@ -69,16 +69,21 @@ def risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = stage(spark, _records(spark, data_dir), "risk_records")
     days = stage(spark, _ticker_days(spark, data_dir), "risk_ticker_days")
+    out = fresh_path(spark, "risk_signals")
+    write_partitioned(risk_view(records, days), out, "filing_day")
+    return spark.read.schema(SIGNALS_SCHEMA).parquet(out).select(
+        "raw_link", "form_type", "ticker", "filing_day", "trade_day", "dp_percentage", "short_spike", "shelf_use",
+        "insider_net_30d", "net_selling", "n_flags")
+
+
+def risk_view(records: DataFrame, days: DataFrame) -> DataFrame:
+    """Risk rows of keyed filings from (staged) filing records and ticker days, unwritten."""
     filings = ops.keyed_filings(records)
     context = ops.with_short_volume(filings, days)
     spikes = sv.short_spikes(days)
     shelves = ops.shelf_offerings(filings)
     trailing = ops.trailing_net(filings, ops.net_flow(_trades(records)))
-    out = fresh_path(spark, "risk_signals")
-    write_partitioned(ops.risk_flags(context, spikes, shelves, trailing), out, "filing_day")
-    return spark.read.schema(SIGNALS_SCHEMA).parquet(out).select(
-        "raw_link", "form_type", "ticker", "filing_day", "trade_day", "dp_percentage", "short_spike", "shelf_use",
-        "insider_net_30d", "net_selling", "n_flags")
+    return ops.risk_flags(context, spikes, shelves, trailing)
 
 
 def insider_trades_before_spikes(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
