@@ -96,3 +96,20 @@ def test_jobs_cover_the_pending_pairs(spark, data_root, folder):
     assert {(r["raw_link"], r["locale"]) for r in localized} == pairs
     marks = {"ko": "공시", "ja": "提出書類"}
     assert all(marks[r["locale"]] in r["report"] for r in localized)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_run_queue_is_the_pending_pairs_with_text_and_signals(spark, data_root, folder):
+    from tickerflow.plans import daily_jobs, filing_jobs
+
+    path = os.path.join(data_root, folder)
+    queue = daily_jobs.daily_run(spark, path).collect()
+    pairs = {(r["raw_link"], r["locale"]) for r in signal_jobs.pending_reports(spark, path).collect()}
+    assert len(queue) == len(pairs)
+    assert {(r["raw_link"], r["locale"]) for r in queue} == pairs
+
+    texts = {r["raw_link"]: r["raw_text"] for r in filing_jobs.filing_records_view(spark, path).collect()}
+    risk = {r["raw_link"]: (r["trade_day"], r["n_flags"]) for r in signal_jobs.risk_signals(spark, path).collect()}
+    for r in queue:
+        assert r["raw_text"] == texts[r["raw_link"]]
+        assert (r["trade_day"], r["n_flags"]) == risk.get(r["raw_link"], (None, None))
