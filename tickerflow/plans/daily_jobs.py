@@ -31,6 +31,9 @@ def daily_run(spark: SparkSession, data_dir: str,
     4. writes the (filing, locale) pairs still lacking a report;
     5. writes the queue for the report writer: each pending pair with the filing's clean
        text and its risk signals, and returns it.
+
+    The filing records are parsed once and staged; the loads, the pending pairs and the
+    risk signals all read the staged table.
     """
     out = fresh_path(spark, "daily_run")
     records = stage(spark, filing_jobs.filing_records_view(spark, data_dir), "daily_records")
@@ -41,7 +44,8 @@ def daily_run(spark: SparkSession, data_dir: str,
     insider.write.parquet(f"{out}/latest_insider")
     pending = signals.pending(records, read_table(spark, data_dir, "filing_reports"))
     pending.write.parquet(f"{out}/pending_reports")
-    risk = signal_jobs.risk_signals(spark, data_dir)
+    days = stage(spark, sv.ticker_days(short_volume_jobs.daily_rows_view(spark, data_dir)), "daily_ticker_days")
+    risk = signal_jobs.risk_view(records, days)
     queue = (pending.join(with_filing_day(records).select("raw_link", "filing_day", "raw_text"), "raw_link")
              .join(risk.drop("form_type", "ticker", "filing_day"), "raw_link", "left"))
     queue.write.parquet(f"{out}/analysis_queue")
