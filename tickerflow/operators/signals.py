@@ -156,15 +156,26 @@ def news_before(spikes: DataFrame, records: DataFrame, days: int = 3) -> DataFra
 def news_context(filings: DataFrame, records: DataFrame, days: int = 1) -> DataFrame:
     """Per keyed filing, the stories naming its ticker published within ``days`` days.
 
-    Filings are left-joined to the stories on (ticker, day) and folded back per filing,
-    so each filing keeps exactly one row, with an empty list when nothing matches.
+    Stories are first gathered into one id list per (ticker, publication day); each
+    filing is expanded into its ``2 * days + 1`` candidate days, left-joined to those
+    lists and folded back.  The join therefore carries a few rows per filing whatever
+    the number of stories, so a heavily covered ticker does not multiply its filings by
+    its stories in the shuffle.  Each filing keeps exactly one row, with an empty list
+    when nothing matches.
     """
     st = dated_stories(records)
-    cand = st.select("story_id", "pub_day", F.explode("tickers").alias("ticker")).select(
-        "story_id", "ticker", F.explode(F.sequence(F.date_sub("pub_day", days), F.date_add("pub_day", days))).alias("filing_day"))
-    joined = filings.select("raw_link", "ticker", "filing_day").join(cand, ["ticker", "filing_day"], "left")
-    return (joined.groupBy("raw_link", "ticker", "filing_day")
-            .agg(F.count("story_id").alias("n_stories"), F.sort_array(F.collect_list("story_id")).alias("story_ids")))
+    per_day = (st.select("story_id", "pub_day", F.explode("tickers").alias("ticker"))
+               .groupBy("ticker", F.col("pub_day").alias("day"))
+               .agg(F.collect_list("story_id").alias("ids")))
+    cand = filings.select("raw_link", "ticker", "filing_day",
+                          F.explode(F.sequence(F.date_sub("filing_day", days), F.date_add("filing_day", days)))
+                          .alias("day"))
+    none = F.array().cast("array<string>")
+    ids = (cand.join(per_day, ["ticker", "day"], "left")
+           .groupBy("raw_link", "ticker", "filing_day")
+           .agg(F.sort_array(F.flatten(F.collect_list(F.coalesce("ids", none)))).alias("story_ids")))
+    return ids.select("raw_link", "ticker", "filing_day", F.size("story_ids").cast("bigint").alias("n_stories"),
+                      "story_ids")
 
 
 def activity_summary(records: DataFrame, flow: DataFrame, news: DataFrame, load: DataFrame,
