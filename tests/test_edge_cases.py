@@ -169,3 +169,26 @@ def test_news_records(spark):
     assert [k for k, _ in sorted(order.items(), key=lambda kv: kv[1])] == ["s4", "7", "s1", "s2", "s3"]
     reasons = sorted((r.pos if r.pos is not None else -1, r.reason) for r in rejected_stories(snaps).collect())
     assert reasons == [(-1, "bad_json"), (-1, "no_stories"), (-1, "no_stories"), (-1, "null_body"), (2, "no_id")]
+
+
+def test_many_tables_match_a_depth_tracker(spark):
+    import re
+
+    from tickerflow.functions.html import drop_tables
+
+    def by_hand(text):
+        out, depth = [], 0
+        for piece in re.split(r"(?i)(?=<table[\s>/])|(?=</table\s*>)", text):
+            if re.match(r"(?i)<table[\s>/]", piece):
+                depth += 1
+            elif re.match(r"(?i)</table\s*>", piece):
+                depth = max(depth - 1, 0)
+                if depth == 0:
+                    out.append(" " + re.sub(r"(?i)\A</table\s*>", "", piece))
+            elif depth == 0:
+                out.append(piece)
+        return "".join(out)
+
+    body = "".join(f"w{i} <table><tr><td>{i}<table>in</table></td></tr></table> " for i in range(600)) + "</table>end"
+    got = spark.createDataFrame([(body,)], "body string").select(drop_tables(F.col("body")).alias("t")).first()["t"]
+    assert got == by_hand(body)

@@ -49,25 +49,32 @@ def unescape_entities(texts: pd.Series) -> pd.Series:
 def drop_tables(text: Column) -> Column:
     """Remove table elements with their content, tracking nesting depth.
 
-    The text is split before every table tag; a fold over the pieces keeps only those at
-    depth 0.  A stray closing tag at depth 0 is ignored, as an HTML parser would.
+    The text is split before every table tag.  A fold over the pieces tracks the depth
+    and gives each piece a small code: dropped, kept whole, or (a closing tag back at
+    depth 0) kept after the tag.  The kept pieces are then joined once, so the work is
+    linear in the text; only the array of codes grows inside the fold.  A stray closing
+    tag at depth 0 is ignored, as an HTML parser would.
     """
     pieces = F.split(text, _TABLE_SPLIT, -1)
-    start = F.struct(F.lit(0).alias("d"), F.lit("").alias("out"))
-
-    def step(acc, p):
-        closed_depth = F.greatest(acc["d"] - 1, F.lit(0))
-        return (F.when(p.rlike(_TABLE_OPEN), F.struct((acc["d"] + 1).alias("d"), acc["out"].alias("out")))
-                .when(p.rlike(_TABLE_CLOSE),
-                      F.struct(closed_depth.alias("d"),
-                               F.when(closed_depth == 0,
-                                      F.concat(acc["out"], F.lit(" "), F.regexp_replace(p, _TABLE_CLOSE, "")))
-                               .otherwise(acc["out"]).alias("out")))
-                .otherwise(F.struct(acc["d"].alias("d"),
-                                    F.when(acc["d"] == 0, F.concat(acc["out"], p)).otherwise(acc["out"]).alias("out"))))
-
-    folded = F.aggregate(pieces, start, step, lambda acc: acc["out"])
-    return F.when(text.rlike(_ANY_TABLE), folded).otherwise(text)
+    kinds = F.transform(pieces, lambda p: F.when(p.rlike(_TABLE_OPEN), 1).when(p.rlike(_TABLE_CLOSE), -1)
+                        .otherwise(0))
+    start = F.struct(F.lit(0).alias("d"), F.array().cast("array<int>").alias("codes"))
+
+    def step(acc, kind):
+        depth = acc["d"]
+        after = (F.when(kind == 1, depth + 1).when(kind == -1, F.greatest(depth - 1, F.lit(0)))
+                 .otherwise(depth))
+        code = (F.when(kind == 1, 0).when(kind == -1, F.when(after == 0, 2).otherwise(0))
+                .otherwise(F.when(depth == 0, 1).otherwise(0)))
+        return F.struct(after.alias("d"), F.concat(acc["codes"], F.array(code)).alias("codes"))
+
+    codes = F.aggregate(kinds, start, step, lambda acc: acc["codes"])
+    # zip evaluates the pieces and the fold once; the fields are named by position
+    kept = F.transform(F.arrays_zip(pieces, codes),
+                       lambda z: F.when(z["1"] == 1, z["0"])
+                       .when(z["1"] == 2, F.concat(F.lit(" "), F.regexp_replace(z["0"], _TABLE_CLOSE, "")))
+                       .otherwise(F.lit("")))
+    return F.when(text.rlike(_ANY_TABLE), F.array_join(kept, "")).otherwise(text)
 
 
 def strip_tags(body: Column) -> Column:
