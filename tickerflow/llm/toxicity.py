@@ -153,9 +153,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float,
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_LABELLED,
-        prior: float = 100.0, min_z: float = 3.5, min_texts: int = 3, cost: float = 0.05) -> ToxicityModel:
+        prior: float = 100.0, min_odds: float = 2.0, min_z: float = 3.5, min_texts: int = 3,
+        cost: float = 0.05) -> ToxicityModel:
     """Fit on about ``max_rows`` labelled texts (1 toxic, 0 clean; rows without label or text are left out).
 
+    Forms count from log-odds of ``min_odds`` and ``min_z`` standard errors on: many common
+    words lean a little to one side, and together they would drown the clear ones.
+
     With only one kind of label, or none, the model finds nothing and scores every text alike.
     """
     rows = (labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
@@ -168,16 +172,19 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:
         return ToxicityModel({}, cost, 1.0, 1.0, (math.log((n1 + 0.5) / (n0 + 0.5)), 0.0, 0.0))
-    # Each form stands in min_texts of the sampled toxic texts at least, which bounds their number.
-    toxic = {bytes(r["form"]): r["n"] for r in _texts_with(rows.where("label = 1")).where(F.col("n") >= min_texts).collect()}
-    clean = {bytes(r["form"]): r["n"] for r in _texts_with(rows.where("label = 0"), toxic).collect()}
-    weights = {}
-    for form, y1 in toxic.items():
-        y0 = clean.get(form, 0)
+
+    def log_odds(y1: int, y0: int) -> tuple[float, float]:
+        """Log-odds of a form in y1 toxic and y0 clean texts, and how many standard errors they are above 0."""
         alpha = prior * (y1 + y0) / (n1 + n0)
         odds = math.log((y1 + alpha) / (n1 + prior)) - math.log((y0 + alpha) / (n0 + prior))
-        if odds >= min_z * math.sqrt(1 / (y1 + alpha) + 1 / (y0 + alpha)):
-            weights[form] = odds
+        return odds, odds / math.sqrt(1 / (y1 + alpha) + 1 / (y0 + alpha))
+
+    # Fewer toxic texts than this cannot suffice, even if no clean text has the form.
+    least = next((y for y in range(min_texts, n1 + 1) if log_odds(y, 0)[1] >= min_z), n1 + 1)
+    toxic = {bytes(r["form"]): r["n"] for r in _texts_with(rows.where("label = 1")).where(F.col("n") >= least).collect()}
+    clean = {bytes(r["form"]): r["n"] for r in _texts_with(rows.where("label = 0"), toxic).collect()}
+    found = {form: log_odds(y1, clean.get(form, 0)) for form, y1 in toxic.items()}
+    weights = {form: odds for form, (odds, z) in found.items() if odds >= min_odds and z >= min_z}
     bare = ToxicityModel(weights, cost, 1.0, 1.0, ())
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
