@@ -3,8 +3,8 @@
 A page becomes a sequence of text runs and tags.  Every word scores by where it stands
 (the kind of section around it, its block element, inside a link or not), and every tag
 costs a little.  One linear scan finds the contiguous region with the highest total; its
-text blocks are the main text.  Sections inside the region that are clearly something
-else, such as adverts or reader comments, are left out.
+text blocks are the main text.  Sections that name themselves as something else, such as
+menus, adverts or reader comments, add only the cost of their tags and are left out.
 
 The weights are log-odds learned from labelled pages: pages whose markup names one
 article, which says for every word whether it is content.  Places that no labelled page
@@ -69,7 +69,7 @@ class Run:
     place: tuple[str, str, bool]  # section kind, block element, inside a link
     block: int                    # runs of one block share this number
     tags: int                     # tags since the run before
-    labelled: bool                # inside an element that the page calls its article
+    labelled: bool                # in the page's article, but not in an advert or the like inside it
     glued: bool                   # no white space between this run and the one before
 
 
@@ -79,8 +79,10 @@ class ContentWeights:
     tag: float = -0.1
 
     def of(self, place: tuple[str, str, bool]) -> float:
+        if place[0]:
+            return 0.0
         known = self.words.get(place)
-        return known if known is not None else -3.0 if place[0] else -0.5 if place[2] else 1.0
+        return known if known is not None else -0.5 if place[2] else 1.0
 
 
 def section_kind(tag: str, attributes: str, inside_article: bool) -> str:
@@ -107,8 +109,9 @@ def runs(page: str) -> Iterator[Run]:
         if upto > at:
             text = html.unescape(page[at:upto])
             if words := text.split():
-                yield Run(words, (open_sections[-1][1] if open_sections else "", element, links > 0), block, tags,
-                          articles > 0, not ends_in_space and not text[0].isspace())
+                kind = open_sections[-1][1] if open_sections else ""
+                yield Run(words, (kind, element, links > 0), block, tags, articles > 0 and not kind,
+                          not ends_in_space and not text[0].isspace())
                 tags, ends_in_space = 0, text[-1].isspace()
             elif text:
                 ends_in_space = True
@@ -164,7 +167,7 @@ def main_text(page: str | None, weights: ContentWeights = ContentWeights()) -> s
     lines: list[str] = []
     block = None
     for r in every[first:last + 1]:
-        if r.place[0] and weights.of(r.place) < 0:
+        if r.place[0]:
             continue
         text = " ".join(r.words)
         if r.block != block:
