@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from tickerflow.plans.staging import stage
 
 ship_by_value()
 
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 12_000_000
 BUCKET_KEYS = 2_000_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
@@ -45,6 +46,15 @@ REQUEST = "chunk long, bucket int, keys binary, amounts binary"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed: word codes and counts are mostly small."""
+    return zstandard.compress(np.ascontiguousarray(values), 1)
+
+
+def _unpack(cell: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(cell.as_py()), kind)
+
+
 def tokenise(docs: DataFrame) -> DataFrame:
     """Chunks of the corpus: the documents' ids and lengths, the distinct words' hashes and the word codes.
 
@@ -67,7 +77,7 @@ def tokenise(docs: DataFrame) -> DataFrame:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, code), np.uint64, len(code))
             packed = [np.array(lengths, np.uint32), np.array(training, np.uint8), hashes, np.concatenate(codes)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([ids], pa.list_(id_arrow))] + [pa.array([a.tobytes()]) for a in packed],
+                [pa.array([number]), pa.array([ids], pa.list_(id_arrow))] + [pa.array([_pack(a)]) for a in packed],
                 ["chunk", "ids", "lengths", "training", "words", "codes"])
 
         ids, training, texts, size = [], [], [], 0
@@ -101,8 +111,8 @@ def _requests(chunk: int, keys: np.ndarray, amounts: np.ndarray, buckets: int) -
     parts = _by_bucket(keys, buckets)
     return pa.table({"chunk": pa.array([chunk] * len(parts), pa.int64()),
                      "bucket": pa.array([b for b, _ in parts], pa.int32()),
-                     "keys": pa.array([keys[i].tobytes() for _, i in parts], pa.binary()),
-                     "amounts": pa.array([amounts[i].tobytes() for _, i in parts], pa.binary())})
+                     "keys": pa.array([_pack(keys[i]) for _, i in parts], pa.binary()),
+                     "amounts": pa.array([_pack(amounts[i]) for _, i in parts], pa.binary())})
 
 
 def _answer(requests: pa.Table) -> pa.Table:
@@ -112,9 +122,9 @@ def _answer(requests: pa.Table) -> pa.Table:
     -1, has the sum of the first amounts, the number of keys with a total and how many
     have a total of 1, 2 and so on.
     """
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in requests["keys"]]
+    keys = [_unpack(k, np.uint64) for k in requests["keys"]]
     every = np.concatenate(keys)
-    amounts = np.concatenate([np.frombuffer(a.as_py(), np.float64) for a in requests["amounts"]]).reshape(len(every), -1)
+    amounts = np.concatenate([_unpack(a, np.float64) for a in requests["amounts"]]).reshape(len(every), -1)
     distinct, at = np.unique(every, return_inverse=True)
     totals = np.column_stack([np.bincount(at, amounts[:, c], len(distinct)) for c in range(amounts.shape[1])])
     owned = np.zeros(len(every), np.uint8)
@@ -127,8 +137,8 @@ def _answer(requests: pa.Table) -> pa.Table:
     n = len(keys)
     return pa.table({"chunk": pa.concat_arrays([*requests["chunk"].chunks, pa.array([-1], pa.int64())]),
                      "bucket": pa.concat_arrays([*requests["bucket"].chunks, requests["bucket"].chunks[0][:1]]),
-                     "totals": pa.array([t.tobytes() for t in np.split(totals[at], ends)] + [None], pa.binary()),
-                     "owned": pa.array([o.tobytes() for o in np.split(owned, ends)] + [None], pa.binary()),
+                     "totals": pa.array([_pack(t) for t in np.split(totals[at], ends)] + [None], pa.binary()),
+                     "owned": pa.array([_pack(o) for o in np.split(owned, ends)] + [None], pa.binary()),
                      "stats": pa.array([None] * n + [stats], pa.list_(pa.float64()))})
 
 
@@ -137,8 +147,8 @@ def _read(answers: pa.Table, keys: np.ndarray, buckets: int, columns: int = 1) -
     totals, owned = np.zeros((len(keys), columns)), np.zeros(len(keys), bool)
     rows = {b: i for i, b in enumerate(answers["bucket"].to_pylist())}
     for bucket, at in _by_bucket(keys, buckets):
-        totals[at] = np.frombuffer(answers["totals"][rows[bucket]].as_py(), np.float64).reshape(-1, columns)
-        owned[at] = np.frombuffer(answers["owned"][rows[bucket]].as_py(), np.uint8)
+        totals[at] = _unpack(answers["totals"][rows[bucket]], np.float64).reshape(-1, columns)
+        owned[at] = _unpack(answers["owned"][rows[bucket]], np.uint8)
     return totals, owned
 
 
@@ -162,7 +172,7 @@ class Chunk:
     """One chunk of the corpus as arrays, with what the exchanges have answered so far."""
 
     def __init__(self, row: pa.Table, buckets: int):
-        get = lambda name, kind: np.frombuffer(row[name][0].as_py(), kind)
+        get = lambda name, kind: _unpack(row[name][0], kind)
         self.number, self.ids = row["chunk"][0].as_py(), row["ids"].chunk(0)[0].values
         self.lengths, self.words = get("lengths", np.uint32).astype(np.int64), get("words", np.uint64)
         self.codes = get("codes", np.uint32).astype(np.int64)
@@ -228,7 +238,10 @@ def _exchange(requests: DataFrame, name: str) -> tuple[DataFrame, list[float]]:
     def answer(t: pa.Table) -> pa.Table:
         return _answer(t)
 
-    answers = stage(requests.sparkSession, requests.groupBy("bucket").applyInArrow(answer, ANSWER), name)
+    spark = requests.sparkSession
+    answers = stage(spark, requests.groupBy("bucket").applyInArrow(answer, ANSWER), name)
+    # Executors delete the shuffle files of a finished exchange when the driver's JVM collects its garbage.
+    spark.sparkContext._jvm.System.gc()
     sums = answers.where("chunk = -1").agg(*[F.sum(F.col("stats")[i]) for i in range(LARGEST_DISCOUNTED + 3)]).first()
     return answers.where("chunk >= 0").select("chunk", "bucket", "totals", "owned"), [x or 0.0 for x in sums]
 
