@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow._shipping import ship_by_value
@@ -41,6 +41,7 @@ BUCKET_KEYS = 2_000_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 END = b"\n"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ANSWER = "chunk long, bucket int, totals binary, owned binary, stats array<double>"
 REQUEST = "chunk long, bucket int, keys binary, amounts binary"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -233,15 +234,23 @@ class KatzWeights:
         return np.where(counts - discounted > 1e-6, counts, counts + 1)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a stored table, with its shuffle files deleted once it is written."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(spark, df, name)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _exchange(requests: DataFrame, name: str) -> tuple[DataFrame, list[float]]:
     """Stored answers and their statistics over all buckets."""
     def answer(t: pa.Table) -> pa.Table:
         return _answer(t)
 
     spark = requests.sparkSession
-    answers = stage(spark, requests.groupBy("bucket").applyInArrow(answer, ANSWER), name)
-    # Executors delete the shuffle files of a finished exchange when the driver's JVM collects its garbage.
-    spark.sparkContext._jvm.System.gc()
+    answers = _stored(spark, requests.groupBy("bucket").applyInArrow(answer, ANSWER), name)
     sums = answers.where("chunk = -1").agg(*[F.sum(F.col("stats")[i]) for i in range(LARGEST_DISCOUNTED + 3)]).first()
     return answers.where("chunk >= 0").select("chunk", "bucket", "totals", "owned"), [x or 0.0 for x in sums]
 
