@@ -32,8 +32,7 @@ def test_folder_transport_takes_a_file_uri(spark):
     messages = spark.createDataFrame([("live-news", "s1", '{"story_id": "s1"}'),
                                       ("finra-batch", "20240105", '{"date": "20240105", "records": []}')],
                                      "endpoint string, key string, payload string")
-    # the token is made up for this test; the folder transport only stores it
-    receipts = sinks.deliver(messages, sinks.FolderTransport(f"file:{target}", token="made-up-test-token")).collect()
+    receipts = sinks.deliver(messages, sinks.FolderTransport(f"file:{target}")).collect()
     assert all(r.ok for r in receipts)
     landed = {}
     for endpoint in ("live-news", "finra-batch"):

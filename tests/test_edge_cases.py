@@ -192,3 +192,62 @@ def test_many_tables_match_a_depth_tracker(spark):
     body = "".join(f"w{i} <table><tr><td>{i}<table>in</table></td></tr></table> " for i in range(600)) + "</table>end"
     got = spark.createDataFrame([(body,)], "body string").select(drop_tables(F.col("body")).alias("t")).first()["t"]
     assert got == by_hand(body)
+
+
+def test_long_and_unclosed_tags(spark):
+    from tickerflow.functions.html import html_to_text
+    bodies = [f"<p>a</p><div {'x' * 400_000}>b</div>", f"a <div {'x ' * 200_000}", "<p title=\"1 > 0\">c</p>"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    texts = {r.i: r.t for r in df.select("i", html_to_text(F.col("body")).alias("t")).collect()}
+    assert (texts[0], texts[2]) == ("a b", "c") and texts[1].startswith("a <div")
+
+
+def test_only_whole_feeds_are_read(spark):
+    entry = "<entry><title>4 - A</title><link href='x'/></entry>"
+    feed = f"<feed>{entry}</feed>"
+    prefixed = ("<a:feed xmlns:a='atom' xmlns:o='other'><a:entry><o:title>no</o:title><a:title>4 - A</a:title>"
+                "<a:link href='x'/></a:entry></a:feed>")
+    good = [feed, f"<?xml version='1.0'?>\n<!-- c -->{feed} \n<!-- end -->", prefixed]
+    bad = [feed + "junk", feed + "<x", feed + feed, feed + "<x/>", "junk" + feed, feed[:-3], None]
+    df = spark.createDataFrame([(T0, str(i), b) for i, b in enumerate(good + bad)],
+                               "poll_ts timestamp, poll_form string, body string")
+    found = feed_entries(df).collect()
+    assert sorted((r.poll_form, r.title, r.link) for r in found) == [(str(i), "4 - A", "x") for i in range(len(good))]
+
+
+def test_only_whole_ownership_documents_are_read(spark):
+    tx = ("<{p}nonDerivativeTable><{p}nonDerivativeTransaction><{p}transactionDate><{p}value>2024-01-02</{p}value>"
+          "</{p}transactionDate></{p}nonDerivativeTransaction></{p}nonDerivativeTable>")
+    doc = lambda p="": f"<{p}ownershipDocument>{tx.format(p=p)}</{p}ownershipDocument>"
+    cases = {"plain": (doc(), None), "prefix": (doc("n:").replace("Document>", "Document xmlns:n='u'>", 1), None),
+             "junk": (doc() + "junk", "bad_xml"), "second": (doc() + doc(), "bad_xml"),
+             "other": ("<other/>", "no_transaction")}
+    df = spark.createDataFrame([(k, "4", f"<XML>{x}</XML>") for k, (x, _) in cases.items()],
+                               "k string, poll_form string, content string")
+    found = {r.k: r.reason for r in fops.parse_ownership(df).select("k", fops.rejection_reason().alias("reason")).collect()}
+    assert found == {k: reason for k, (_, reason) in cases.items()}
+
+
+def test_only_whole_json_bodies_are_read(spark):
+    good = '{"stories":[{"id":"s1","id":"s2"}]}'
+    bodies = [good, good + " junk", good + good, good + ',"x":1', good[:-1], "[" + good, None]
+    df = spark.createDataFrame([(T0, b) for b in bodies], "poll_ts timestamp, body string")
+    key = "spark.sql.variant.allowDuplicateKeys"
+    spark.conf.set(key, "true")
+    try:
+        assert [r.story_id for r in news_stories(df).collect()] == ["s2"]
+        assert sorted(r.reason for r in rejected_stories(df).collect()) == ["bad_json"] * 5 + ["null_body"]
+    finally:
+        spark.conf.unset(key)
+
+
+def test_volumes_at_the_64_bit_limit(spark):
+    top = 2**63 - 1
+    days = [("A", dt.date(2024, 1, i + 1), top // 3, top, 33.3) for i in range(20)]
+    half = -(-(top // 3 * 3) // 2)  # one and a half times the share before, to the unit
+    days += [("A", dt.date(2024, 1, 21), half, top, 50.0), ("B", dt.date(2024, 1, 21), half - 1, top, 50.0)]
+    days += [("B", *d[1:]) for d in days[:20]]
+    df = spark.createDataFrame(days, "ticker string, trade_day date, short_volume long, darkpool_volume long, dp_percentage double")
+    assert [r.ticker for r in sops.short_spikes(df).collect()] == ["A"]
+    assert all(0.3 < r.pooled_share < 0.4 for r in sops.moving_share(df).collect())
+    assert all(0.3 < r.pooled_share < 0.4 for r in sops.ticker_summary(df).collect())

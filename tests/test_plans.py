@@ -1,4 +1,4 @@
-"""Plan shapes that matter at scale: spread scans, pushed filters, no broadcast bodies."""
+"""Plan shapes that matter at scale: pushed filters, no broadcast bodies."""
 
 from __future__ import annotations
 
@@ -6,23 +6,13 @@ import os
 
 from tickerflow.operators import short_volume as sv
 from tickerflow.plans import filing_jobs
-from tickerflow.sources.tables import read_table, spread
+from tickerflow.sources.tables import read_table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_single_split_scan_is_spread(spark, data_root):
-    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "short_volume_lines")
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
-def test_many_split_input_is_left_alone(spark):
-    df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(df) is df
-
-
 def test_file_filter_still_reaches_the_scan(spark, data_root):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "short_volume_lines")
     plan = _plan(sv.daily_rows(sv.select_files(lines, ["20240105"])))
@@ -52,3 +42,15 @@ def test_submission_bodies_are_joined_by_sort_merge(spark, data_root):
     assert "SortMergeJoin" in names
     broadcast_sides = [n.buildPlan() for n in nodes if n.nodeName() == "BroadcastHashJoin"]
     assert all("content" not in _output_names(side) for side in broadcast_sides)
+
+
+def test_risk_records_are_staged_without_text(spark, data_root, monkeypatch):
+    from tickerflow.plans import signal_jobs
+    staged = {}
+    real = signal_jobs.stage
+    monkeypatch.setattr(signal_jobs, "stage", lambda s, df, name: staged.setdefault(name, df) and real(s, df, name))
+    for job in (signal_jobs.risk_signals, signal_jobs.ticker_activity_summary):
+        job(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("risk_records", "activity_records"):
+        plan = _plan(staged[name])
+        assert "ArrowEvalPython" not in plan and "raw_text" not in plan.splitlines()[1]

@@ -36,7 +36,8 @@ _TABLE_CLOSE = r"(?i)\A</table\s*>"
 _ANY_TABLE = r"(?i)</?table[\s>/]"
 # A tag starts with a letter, '/', '!' or '?' so that a bare '<' in prose stays text;
 # quoted attribute values may contain '>'.
-_TAG = r"""<[A-Za-z/!?](?:[^>"']|"[^"]*"|'[^']*')*>"""
+# The repeats are possessive: they never backtrack, so a long tag needs no deep recursion.
+_TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _LOOSE_TAG = r"<[^>]+>"
 
 

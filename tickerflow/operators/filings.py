@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.html import finish_text, strip_markup_loosely, strip_tags, unescape_entities
 from tickerflow.functions.values import evaluate_once, strict_decimal, utc_day
+from tickerflow.functions.xml import is_one_document, without_prefixes
 from tickerflow.operators.incremental import first_seen
 from tickerflow.sources.submissions import (company_name, distinct_submissions, header_ticker,
                                             primary_document, submission_link_of, xml_block)
@@ -105,8 +106,10 @@ def parse_ownership(df: DataFrame) -> DataFrame:
     """Add ``_block`` (the XML block), ``_own`` (parsed document) and ``_txs`` (its
     non-derivative transactions, null when the document is not usable)."""
     is_form4 = F.col("poll_form") == INSIDER_FORM
-    block = F.when(is_form4, xml_block(F.col("content")))
-    parsed = F.from_xml(F.col("_block"), FORM4_SCHEMA, _XML_OPTIONS)
+    block = F.when(is_form4, without_prefixes(xml_block(F.col("content"))))
+    # Another root than the ownership document is left to the check for transactions.
+    whole = ~F.col("_block").rlike(_OWNERSHIP_ROOT) | is_one_document(F.col("_block"), "ownershipDocument")
+    parsed = F.when(whole, F.from_xml(F.col("_block"), FORM4_SCHEMA, _XML_OPTIONS))
     with_block = evaluate_once(df, _block=block)
     return (evaluate_once(with_block, _own=F.when(F.col("_block").isNotNull(), parsed))
             .withColumn("_xml_ok", F.col("_own").isNotNull() & F.col("_own._corrupt_record").isNull())

@@ -7,8 +7,9 @@ TotalVolume and ``dp_percentage`` is short / total * 100.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -127,6 +128,26 @@ def ticker_days(rows: DataFrame) -> DataFrame:
             .select("ticker", "trade_day", "r.short_volume", "r.darkpool_volume", "r.dp_percentage"))
 
 
+def exact(column: str) -> Column:
+    """A volume as a decimal, so that sums of 64-bit volumes cannot overflow."""
+    return F.col(column).cast("decimal(28,0)")
+
+
+def exact_product(volume: Column, times: int, total: Column) -> Column:
+    """``volume * times * total`` in a form that compares exactly: the multiples of 10^17 and the rest.
+
+    The product of a volume and a sum of volumes can have more digits than a decimal holds.
+    """
+    unit = F.lit(10**17).cast("decimal(18,0)")
+    whole = "decimal(38,0)"
+    low = (total % unit).cast("decimal(17,0)")
+    high = ((total - total % unit) / unit).cast("decimal(15,0)")
+    scaled = (volume.cast("decimal(19,0)") * F.lit(times)).cast("decimal(21,0)")
+    product = (scaled * low).cast(whole)
+    carry = ((product - product % unit) / unit).cast(whole)
+    return F.struct((scaled * high + carry).cast(whole).alias("high"), (product % unit).cast(whole).alias("low"))
+
+
 def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor: float = 1.5) -> DataFrame:
     """Days whose short share is at least ``factor`` times the pooled share of the
     ticker's preceding ``lookback`` rows.
@@ -134,16 +155,14 @@ def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor:
     The comparison day_short * window_total * den >= window_short * day_total * num is
     done on exact decimals, so no floating-point rounding decides a borderline day.
     """
-    from fractions import Fraction
     frac = Fraction(str(factor))
     w = Window.partitionBy("ticker").orderBy("trade_day").rowsBetween(-lookback, -1)
-    s_sum = F.sum("short_volume").over(w)
-    t_sum = F.sum("darkpool_volume").over(w)
+    s_sum = F.sum(exact("short_volume")).over(w)
+    t_sum = F.sum(exact("darkpool_volume")).over(w)
     n = F.count(F.lit(1)).over(w)
-    dec = "decimal(38,0)"
-    lhs = F.col("short_volume").cast(dec) * F.col("w_total").cast(dec) * F.lit(frac.denominator).cast(dec)
-    rhs = F.col("w_short").cast(dec) * F.col("darkpool_volume").cast(dec) * F.lit(frac.numerator).cast(dec)
-    base = F.col("w_short") / F.col("w_total")
+    lhs = exact_product(F.col("short_volume"), frac.denominator, F.col("w_total"))
+    rhs = exact_product(F.col("darkpool_volume"), frac.numerator, F.col("w_short"))
+    base = F.col("w_short").cast("double") / F.col("w_total").cast("double")
     day = F.col("short_volume") / F.col("darkpool_volume")
     return (days.select("ticker", "trade_day", "short_volume", "darkpool_volume",
                         s_sum.alias("w_short"), t_sum.alias("w_total"), n.cast("int").alias("window_rows"))
@@ -156,9 +175,10 @@ def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor:
 def moving_share(days: DataFrame, rows: int = 20) -> DataFrame:
     """Pooled short share over each row and up to ``rows - 1`` preceding rows of its ticker."""
     w = Window.partitionBy("ticker").orderBy("trade_day").rowsBetween(-(rows - 1), 0)
-    total = F.sum("darkpool_volume").over(w)
+    total = F.sum(exact("darkpool_volume")).over(w)
+    short = F.sum(exact("short_volume")).over(w)
     return days.select("ticker", "trade_day", F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
-                       F.when(total != 0, F.sum("short_volume").over(w) / total).alias("pooled_share"))
+                       F.when(total != 0, short.cast("double") / total.cast("double")).alias("pooled_share"))
 
 
 def top_short_share(load: DataFrame, n: int = 10) -> DataFrame:
@@ -190,11 +210,11 @@ def latest_per_ticker(load: DataFrame) -> DataFrame:
 
 def ticker_summary(days: DataFrame) -> DataFrame:
     """Per normalised ticker over all days: coverage, pooled and maximum short share."""
-    total = F.sum("darkpool_volume")
+    total = F.sum(exact("darkpool_volume"))
     return (days.groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("n_days"), F.min("trade_day").alias("first_day"),
                  F.max("trade_day").alias("last_day"),
-                 F.when(total != 0, F.sum("short_volume") / total).alias("pooled_share"),
+                 F.when(total != 0, F.sum(exact("short_volume")).cast("double") / total.cast("double")).alias("pooled_share"),
                  F.max("dp_percentage").alias("max_pct"),
                  F.count(F.when(F.col("darkpool_volume") == 0, 1)).alias("n_zero_total")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickerflow.functions.values import norm_ticker, strict_date, utc_day, utc_day_of_epoch_ms
+from tickerflow.operators.short_volume import exact
 
 SHELF_FORMS = ["S-1", "S-3", "F-3"]
 TAKEDOWN_FORM = "424B5"
@@ -183,7 +184,7 @@ def activity_summary(records: DataFrame, flow: DataFrame, news: DataFrame, load:
     """Per ticker key across every source, built as one union and one aggregation."""
     zero = F.lit(0).cast("bigint")
     zd = F.lit(0.0)
-    nul = F.lit(None).cast("bigint")
+    nul = F.lit(None).cast("decimal(28,0)")
 
     def part(df, n_filings=zero, n_form4=zero, net=zd, n_stories=zero, s_short=nul, s_total=nul, n_spikes=zero):
         return df.select(F.col("ticker"), n_filings.alias("n_filings"), n_form4.alias("n_form4"), net.alias("net"),
@@ -197,8 +198,8 @@ def activity_summary(records: DataFrame, flow: DataFrame, news: DataFrame, load:
         part(flow, net=F.col("net")),
         part(news.select(F.explode(F.array_distinct(F.transform("all_tickers", norm_ticker))).alias("ticker")),
              n_stories=one),
-        part(load.withColumn("ticker", norm_ticker(F.col("ticker"))), s_short=F.col("short_volume"),
-             s_total=F.col("darkpool_volume")),
+        part(load.withColumn("ticker", norm_ticker(F.col("ticker"))), s_short=exact("short_volume"),
+             s_total=exact("darkpool_volume")),
         part(spikes, n_spikes=one),
     ]
     allp = parts[0]
@@ -209,7 +210,7 @@ def activity_summary(records: DataFrame, flow: DataFrame, news: DataFrame, load:
             .groupBy("ticker")
             .agg(F.sum("n_filings").alias("n_filings"), F.sum("n_form4").alias("n_form4"),
                  F.sum("net").alias("insider_net"), F.sum("n_stories").alias("n_stories"),
-                 F.when(total != 0, F.sum("s_short") / total).alias("pooled_share"),
+                 F.when(total != 0, F.sum("s_short").cast("double") / total.cast("double")).alias("pooled_share"),
                  F.sum("n_spikes").alias("n_spikes")))
 
 

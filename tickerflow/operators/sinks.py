@@ -79,15 +79,14 @@ class FolderTransport:
     as Spark reports its own folders, is turned into that path.
     """
 
-    def __init__(self, folder: str, token: str | None = None):
+    def __init__(self, folder: str):
         self.folder = _posix_path(folder)
-        self.token = token
 
     def send(self, endpoint: str, key: str, payload: str) -> tuple[bool, int | None, str | None]:
         target = os.path.join(self.folder, endpoint)
         os.makedirs(target, exist_ok=True)
         name = hashlib.sha256(key.encode("utf-8")).hexdigest() + ".json"
-        doc = {"endpoint": endpoint, "key": key, "token": self.token, "payload": json.loads(payload)}
+        doc = {"endpoint": endpoint, "key": key, "payload": json.loads(payload)}
         tmp = os.path.join(target, f".{name}.{os.getpid()}.tmp")
         with open(tmp, "w", encoding="utf-8") as fh:
             json.dump(doc, fh, ensure_ascii=False)

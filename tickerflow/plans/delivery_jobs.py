@@ -39,7 +39,7 @@ def webhook_delivery(spark: SparkSession, data_dir: str, base_url: str | None =
     if base_url:
         transport = sinks.HttpTransport(base_url, token or "")
     else:
-        transport = sinks.FolderTransport(fresh_path(spark, "delivered"), token)
+        transport = sinks.FolderTransport(fresh_path(spark, "delivered"))
     path = fresh_path(spark, "receipts")
     sinks.deliver(messages, transport).write.parquet(path)
     return spark.read.schema(sinks.RECEIPT_SCHEMA).parquet(path)

@@ -67,7 +67,7 @@ def risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     The parsed records and the per-ticker daily volume are staged once, since four parts
     of the job read them; the result is written partitioned by filing day.
     """
-    records = stage(spark, _records(spark, data_dir), "risk_records")
+    records = stage(spark, _records(spark, data_dir).drop("raw_text", "filing_title"), "risk_records")
     days = stage(spark, _ticker_days(spark, data_dir), "risk_ticker_days")
     out = fresh_path(spark, "risk_signals")
     write_partitioned(risk_view(records, days), out, "filing_day")
@@ -105,7 +105,7 @@ def filing_news_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker over the whole period: filings, insider net, news mentions, short share."""
-    records = stage(spark, _records(spark, data_dir), "activity_records")
+    records = stage(spark, _records(spark, data_dir).drop("raw_text", "filing_title"), "activity_records")
     arrivals = stage(spark, sv.first_arrivals(short_volume_jobs.daily_rows_view(spark, data_dir)), "activity_arrivals")
     spikes = sv.short_spikes(sv.ticker_days(arrivals))
     flow = ops.net_flow(_trades(records))

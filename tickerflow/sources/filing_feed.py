@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.values import evaluate_once
+from tickerflow.functions.xml import is_one_document, without_root_prefix
 
 FEED_SCHEMA = ("entry array<struct<title: array<string>, link: array<struct<_href: string>>>>, "
                "_corrupt_record string")
@@ -21,7 +22,8 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``usable`` (well-formed body) and ``entries`` (array, empty when unusable)."""
-    doc = F.from_xml(F.col("body"), FEED_SCHEMA, XML_OPTIONS)
+    doc = F.when(is_one_document(F.col("body"), "feed"),
+                 F.from_xml(without_root_prefix(F.col("body"), "feed"), FEED_SCHEMA, XML_OPTIONS))
     return (evaluate_once(snapshots, _doc=doc)
             .withColumn("usable", F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull())
             .withColumn("entries", F.when(F.col("usable"), F.coalesce(F.col("_doc.entry"), F.array())))

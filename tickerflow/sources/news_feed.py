@@ -29,8 +29,12 @@ def story_time(story: Column) -> Column:
 def parse_news_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'null_body', 'bad_json' or 'no_stories') and ``stories``
     (array of variants; null unless ok).  A JSON null ``stories`` counts as absent."""
-    doc = F.try_parse_json(F.col("body"))
-    stories = F.try_variant_get(F.col("_doc"), "$.stories", "array<variant>")
+    # The parser stops after the first JSON value, so the body is also read inside an array
+    # and as a member: only a body that is exactly one value fits both places.
+    body = F.col("body")
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    doc = F.when(inside.isNotNull(), F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}"))))
+    stories = F.try_variant_get(F.col("_doc"), "$.d.stories", "array<variant>")
     status = (F.when(F.col("body").isNull(), "null_body").when(F.col("_doc").isNull(), "bad_json")
               .when(F.col("stories").isNull(), "no_stories").otherwise("ok"))
     return (evaluate_once(snapshots, _doc=doc)

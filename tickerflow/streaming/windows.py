@@ -20,9 +20,11 @@ COUNT_SCHEMA = "window_start timestamp, ticker string, n_stories bigint"
 
 
 def hourly_counts(records: DataFrame, watermark: str | None) -> DataFrame:
+    """Counts per (hour, ticker); a record written again, as after a restart, counts once."""
     if watermark:
         records = records.withWatermark("first_poll_ts", watermark)
-    return (records.groupBy(F.window("first_poll_ts", "1 hour"), "ticker")
+    return (records.dropDuplicates(["story_id", "first_poll_ts"])
+            .groupBy(F.window("first_poll_ts", "1 hour"), "ticker")
             .agg(F.count(F.lit(1)).alias("n_stories"))
             .select(F.col("window.start").alias("window_start"), "ticker", "n_stories"))
 
