@@ -61,6 +61,13 @@ def test_held_out_texts(rows):
 
 
 def test_without_labels(rows):
-    docs = rows("text string, toxic int", ("some text", 0))
+    docs = rows("doc_id long, text string, toxic int", (1, "some text", 0))
     for labelled in (docs.limit(0), docs):
         assert tx.score_texts(docs, tx.fit(labelled)).first()["predicted"] == 0
+
+
+def test_fit_on_a_sample(rows):
+    texts = labelled_texts(900)
+    model = tx.fit(rows("doc_id long, text string, toxic int", *texts), max_rows=500)
+    found = tx.score_texts(rows("text string, toxic int", *[t[1:] for t in texts]), model).collect()
+    assert sum(r["predicted"] == r["toxic"] for r in found) > 850

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow._shipping import ship_by_value
+from tickerflow.llm.sampling import sample_by_hash
 
 ship_by_value()
 
@@ -190,10 +191,11 @@ def plain_text(page: str | None) -> str:
     return "\n".join(lines)
 
 
-def fit_weights(pages: DataFrame, html_col: str = "html", max_pages: int = MAX_LABELLED) -> ContentWeights:
-    """Learn word weights from at most ``max_pages`` pages that mark their article, chosen by hash."""
-    labelled = (pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<article[\\s>]"))
-                .orderBy(F.xxhash64("html")).limit(max_pages))
+def fit_weights(pages: DataFrame, page_id: str = "page_id", html_col: str = "html",
+                max_pages: int = MAX_LABELLED) -> ContentWeights:
+    """Learn word weights from the pages that mark their article among about ``max_pages`` pages."""
+    labelled = (sample_by_hash(pages, page_id, max_pages).select(F.col(html_col).alias("html"))
+                .where(F.col("html").rlike("(?i)<article[\\s>]")))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()

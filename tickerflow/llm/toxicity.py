@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow._shipping import ship_by_value
+from tickerflow.llm.sampling import sample_by_hash
 
 ship_by_value()
 
-#: Labelled texts used for the fit, about; chosen by the hash of their text.
+#: Labelled texts used for the fit, about; chosen by the hash of their id.
 MAX_LABELLED = 20_000
 STEM_BYTES = range(4, 9)
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -152,7 +153,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float,
     return tuple(float(b) for b in beta)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_LABELLED,
+def fit(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = MAX_LABELLED,
         prior: float = 100.0, min_odds: float = 2.0, min_z: float = 3.5, min_texts: int = 3,
         cost: float = 0.05) -> ToxicityModel:
     """Fit on about ``max_rows`` labelled texts (1 toxic, 0 clean; rows without label or text are left out).
@@ -162,12 +163,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
 
     With only one kind of label, or none, the model finds nothing and scores every text alike.
     """
-    rows = (labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
+    rows = (labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"),
+                            F.col(row_id).alias("id"))
             .where("text is not null and label in (0, 1)"))
-    share = max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = rows.checkpoint()
+    rows = sample_by_hash(rows, "id", max_rows).checkpoint()
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:

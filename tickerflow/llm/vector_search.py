@@ -12,7 +12,7 @@ The first bound is the distance of the query's ``k``-th neighbour in a sample; t
 are candidates too, so every query gets ``k`` results where there are as many vectors.
 
 The rotation's centroids, the number of lists to probe and the first bound of each query
-come from a sample of at most ``SAMPLE_ROWS`` vectors; every vector is indexed.  The number of
+come from a sample of about ``SAMPLE_ROWS`` vectors; every vector is indexed.  The number of
 probes is the smallest that finds ``recall`` of the true neighbours inside the sample.
 
 Vectors that are null, zero, of another length than most, or that hold null or non-finite
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tickerflow._shipping import ship_by_value
+from tickerflow.llm.sampling import sample_by_hash
 from tickerflow.session import storage_root
 
 ship_by_value()
@@ -69,7 +70,7 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def fit_index(rows: DataFrame, k: int = 10, recall: float = 0.98, seed: int = 7) -> VectorIndex | None:
     """Fit rotation, centroids and probe count on a bounded sample of ``usable_vectors``."""
-    taken = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    taken = sample_by_hash(rows, "vec_id", SAMPLE_ROWS).collect()
     if not taken:
         return None
     ids, x = np.array([r["vec_id"] for r in taken]), np.array([r["v"] for r in taken])
