@@ -80,3 +80,31 @@ def test_seen_keys_after_run(spark, data_root, folder):
 
     got = Counter((r.key, r.batch_id) for r in delivery_jobs.seen_keys_after_run(spark, path).collect())
     assert got == want
+
+
+def test_http_transport_posts_once_with_its_token(monkeypatch):
+    import io
+    import urllib.error
+
+    sent = []
+
+    class Answer(io.BytesIO):
+        status = 202
+
+    def answer(request, timeout):
+        sent.append((request.get_method(), request.full_url, dict(request.header_items()), request.data, timeout))
+        if "bad" in request.full_url:
+            raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, None)
+        if "gone" in request.full_url:
+            raise urllib.error.URLError("no route")
+        return Answer()
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    transport = sinks.HttpTransport("http://hooks.example/", "made-up-token")  # no such host or token exists
+    assert transport.send("news", "k1", '{"a": "é"}') == (True, 202, None)
+    assert transport.send("bad", "k2", "{}")[:2] == (False, 503)
+    assert transport.send("gone", "k3", "{}")[:2] == (False, None)
+    method, url, headers, data, timeout = sent[0]
+    assert (method, url, data, timeout) == ("POST", "http://hooks.example/news", '{"a": "é"}'.encode(), 10.0)
+    assert headers["X-internal-token"] == "made-up-token" and headers["Content-type"] == "application/json"
+    assert len(sent) == 3
