@@ -1,8 +1,10 @@
 """Nearest neighbours against brute force. All vectors are made up for the test."""
 
+from dataclasses import replace
+
 import numpy as np
 
-from tickerflow.llm.vector_search import nearest
+from tickerflow.llm.vector_search import VectorIndex, fit_index, nearest, usable_vectors
 
 
 def test_recall_scores_and_odd_vectors(rows):
@@ -35,3 +37,26 @@ def test_small_tables(rows):
     assert [(r["vec_id"], r["rank"]) for r in nearest(table, table.where("vec_id = 1")).orderBy("rank").collect()] == [
         (2, 1), (3, 2)]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_results_come_from_the_indexed_vectors(rows):
+    x = np.random.default_rng(4).standard_normal((2400, 16))
+    table = rows("vec_id long, embedding array<double>", *enumerate(x.tolist()))
+    index = fit_index(usable_vectors(table))
+    assert len(index.sample) < 1000
+    index = replace(index, sample_ids=index.sample_ids + 1_000_000)
+    found = {}
+    for r in nearest(table, table.where("vec_id % 40 = 0"), index=index).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    best = {q: set(((x - x[q]) ** 2).sum(1).argsort()[1:11].tolist()) for q in range(0, 2400, 40)}
+    assert all(len(v) == 10 and max(v) < 2400 for v in found.values())
+    assert sum(len(best[q] & found[q]) for q in best) >= 0.95 * 600
+
+
+def test_queries_with_short_lists_search_all(rows):
+    corners = np.array([[9.0, 0.0], [0.0, 9.0], [-9.0, 0.0], [0.0, -9.0]])
+    x = np.repeat(corners, 5, 0) + np.random.default_rng(5).random((20, 2))
+    table = rows("vec_id long, embedding array<double>", *enumerate(x.tolist()))
+    index = VectorIndex(np.eye(2), corners, 1, np.arange(20), x)
+    found = nearest(table, table.where("vec_id = 0"), index=index).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == ((x - x[0]) ** 2).sum(1).argsort()[1:11].tolist()

@@ -8,11 +8,12 @@ Search.  A query probes its nearest lists.  Inside a part, distances grow by blo
 columns.  After each block a hypothesis test compares a candidate's partial distance,
 scaled up to all dimensions, with the query's bound, and abandons the candidate once it is
 very unlikely to be near enough.  What survives is measured exactly on the original vectors.
-The first bound is the distance of the query's ``k``-th neighbour in a sample; those neighbours
-are candidates too, so every query gets ``k`` results where there are as many vectors.
+The first bound is the distance of the query's ``k``-th neighbour in a sample.  Queries that
+find fewer than ``k`` in their lists search all lists without a bound, so every query gets
+``k`` results where there are as many vectors.
 
 The rotation's centroids, the number of lists to probe and the first bound of each query
-come from a sample of about ``SAMPLE_ROWS`` vectors; every vector is indexed.  The number of
+come from a sample of a quarter of the vectors, about ``SAMPLE_ROWS`` at most; every vector is indexed.  The number of
 probes is the smallest that finds ``recall`` of the true neighbours inside the sample.
 
 Vectors that are null, zero, of another length than most, or that hold null or non-finite
@@ -38,6 +39,7 @@ from tickerflow.session import storage_root
 ship_by_value()
 
 SAMPLE_ROWS = 16_000
+MIN_SAMPLE_ROWS = 500
 PART_ROWS = 2_048
 QUERY_ROWS = 256
 COLUMN_BLOCK = 16
@@ -70,7 +72,8 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def fit_index(rows: DataFrame, k: int = 10, recall: float = 0.98, seed: int = 7) -> VectorIndex | None:
     """Fit rotation, centroids and probe count on a bounded sample of ``usable_vectors``."""
-    taken = sample_by_hash(rows, "vec_id", SAMPLE_ROWS).collect()
+    size = min(SAMPLE_ROWS, max(MIN_SAMPLE_ROWS, rows.count() // 4))
+    taken = sample_by_hash(rows, "vec_id", size).collect()
     if not taken:
         return None
     ids, x = np.array([r["vec_id"] for r in taken]), np.array([r["v"] for r in taken])
@@ -135,8 +138,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
 
-    neighbour = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
-
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             near = _squares(matrix(b.column(1)) @ index.rotation, index.centroids).argmin(1) if b.num_rows else []
@@ -149,14 +150,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
             ids, x = b.column(0).to_numpy(), matrix(b.column(1))
             distances = np.where(ids[:, None] == index.sample_ids, np.inf, _squares(x, index.sample))
             near = distances.argsort(1, kind="stable")[:, :k]
-            first = [[(int(index.sample_ids[j]), float(np.sqrt(((index.sample[j] - x[i]) ** 2).sum())))
-                      for j in near[i] if np.isfinite(distances[i, j])] for i in range(len(x))]
-            bounds = [max(d for _, d in f) if len(f) == k else np.inf for f in first]
+            bounds = np.full(len(x), np.inf)
+            for i in np.flatnonzero(np.isfinite(distances).sum(1) >= k):
+                farthest = np.sqrt(((index.sample[near[i]] - x[i]) ** 2).sum(1)).max()
+                bounds[i] = farthest + 1e-9 * np.linalg.norm(x[i])  # room for rounding between equal vectors
             lists = _squares(x @ index.rotation, index.centroids).argsort(1)[:, :index.n_probes]
             yield pa.RecordBatch.from_arrays(
-                [*b.columns, pa.array(bounds, pa.float64()), pa.array(lists.tolist(), pa.list_(pa.int32())),
-                 pa.array([[{"vec_id": v, "score": d} for v, d in f] for f in first], neighbour)],
-                ["query_id", "q", "bound", "lists", "first"])
+                [*b.columns, pa.array(bounds, pa.float64()), pa.array(lists.tolist(), pa.list_(pa.int32()))],
+                ["query_id", "q", "bound", "lists"])
 
     indexed = rows.mapInArrow(filed, "vec_id long, v array<double>, list int").checkpoint()
     parts = F.broadcast(indexed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("n")))  # 256 rows at most
@@ -164,14 +165,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
               .groupBy("list", F.pmod(F.xxhash64("vec_id"), "n").alias("part"))
               .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("v")).alias("vs")))
     asked = (usable_vectors(queries, vec_id, embedding).where(F.size("v") == dims)
-             .mapInArrow(probed, "query_id long, q array<double>, bound double, lists array<int>, "
-                                 "first array<struct<vec_id:long,score:double>>").checkpoint())
-    sampled = asked.select("query_id", F.explode("first").alias("f")).select("query_id", "f.*")
-    groups = max(1, -(-asked.count() // QUERY_ROWS))
-    asked = (asked.select(F.explode("lists").alias("list"), "query_id", "q", "bound")
-             .groupBy("list", F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
-             .agg(F.collect_list("query_id").alias("query_ids"), F.flatten(F.collect_list("q")).alias("qs"),
-                  F.collect_list("bound").alias("bounds")))
+             .mapInArrow(probed, "query_id long, q array<double>, bound double, lists array<int>").checkpoint())
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -182,9 +176,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["query_id", "vec_id", "score"])
 
-    found = (stored.join(asked, "list").select("ids", "vs", "query_ids", "qs", "bounds")
-             .mapInArrow(searched, "query_id long, vec_id long, score double")
-             .unionByName(sampled).groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def search(asked: DataFrame) -> DataFrame:
+        groups = max(1, -(-asked.count() // QUERY_ROWS))
+        grouped = (asked.select(F.explode("lists").alias("list"), "query_id", "q", "bound")
+                   .groupBy("list", F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
+                   .agg(F.collect_list("query_id").alias("query_ids"), F.flatten(F.collect_list("q")).alias("qs"),
+                        F.collect_list("bound").alias("bounds")))
+        found = (stored.join(grouped, "list").select("ids", "vs", "query_ids", "qs", "bounds")
+                 .mapInArrow(searched, "query_id long, vec_id long, score double")
+                 .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = search(asked).checkpoint()
+    short = asked.join(found.where(F.col("rank") == k), "query_id", "left_anti").checkpoint()
+    if short.isEmpty():
+        return found
+    every = F.sequence(F.lit(0), F.lit(len(index.centroids) - 1))
+    again = search(short.withColumn("lists", every).withColumn("bound", F.lit(float("inf"))))
+    return found.join(short, "query_id", "left_anti").unionByName(again)
