@@ -21,7 +21,7 @@ def test_margins_and_sample(rows):
     for r in found:
         for m in margins:
             total[m, r[m]] += r["n_tokens"] * r["factor"]
-            expected[m, r[m]] += r["n_tokens"] * r["probability"]
+            expected[m, r[m]] += r["n_tokens"] * (r["probability"] if r["factor"] < 1 else r["factor"])
     for shares in (total, expected):
         whole = sum(v for (m, _), v in shares.items() if m == "lang")
         for key, share in {("source", "a"): 0.4, ("source", "b"): 0.4, ("lang", "x"): 0.5, ("lang", "y"): 0.5}.items():
@@ -29,6 +29,18 @@ def test_margins_and_sample(rows):
     sample = sm.sample_mix(table, margins, targets)
     assert sample.columns == table.columns
     assert {r["doc_id"] for r in sample.collect()} == {r["doc_id"] for r in found if r["selected"]}
+    assert Counter(r["doc_id"] for r in sample.collect()) == Counter({r["doc_id"]: r["copies"] for r in found if r["copies"]})
+
+
+def test_a_rare_source_does_not_thin_the_others(rows):
+    docs = [(i, "ab"[i % 3 == 0], "w " * 50) for i in range(3000)]
+    source = {"source": F.col("source")}
+    for extra in ([], [(9000, "rare", "word")]):
+        table = rows("doc_id long, source string, text string", *docs, *extra)
+        kept = sm.sample_mix(table, source, {"source": 0.5}).select("source", sm.word_count(F.col("text")).alias("n"))
+        words = {r["source"]: r["n"] for r in kept.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+        assert abs(sum(words.values()) / 150_000 - 1) < 0.05
+        assert abs(words["a"] / words["b"] - 2 ** 0.5) < 0.1
 
 
 def test_empty_table(rows):

@@ -2,10 +2,12 @@
 
 Documents are counted into cells, one for each combination of their categories (such as
 source, language and topic), weighted by their words.  Raking scales the cells to one
-target margin after the other until all margins fit at once.  A document is then kept with
-a probability in proportion to how much its cell has to grow or shrink, so the expected
-words of the sample have the target margins; documents of the cell that grows most are all
-kept.  A document's draw depends only on its id and text, so every run keeps the same ones.
+target margin after the other until all margins fit at once.  A cell's factor is how much it has
+to grow or shrink.  Documents of shrinking cells are kept with that probability; those of
+growing cells are all kept and repeated, so that they stand in the sample ``factor`` times on
+average.  The sample has the target margins and about as many words as the corpus, however
+rare the rarest cell is.  A document's draw depends only on its id and text, so every run
+keeps the same ones.
 
 Targets are shares for the values of a category, or an exponent on the observed shares:
 1 keeps them, 0 makes all values equal.  Values that a table of shares does not name keep
@@ -76,9 +78,10 @@ def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], toleran
 
 def mixing_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dict[str, float | dict[str, float]],
                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``mix``: the document's margins, ``n_tokens``, ``factor``, ``probability`` and ``selected``.
+    """``docs`` with ``mix``: the margins, ``n_tokens``, ``factor``, ``probability``, ``selected`` and ``copies``.
 
-    ``factor`` is how much the document's cell grows in share.  A column of that name is replaced.
+    ``factor`` is how much the document's cell grows in share, ``probability`` the chance to be in the
+    sample at all, and ``copies`` how often the document is in it.  A column named ``mix`` is replaced.
     """
     n_tokens = word_count(F.col(text))
     category = {m: F.coalesce(c.cast("string"), F.lit("")) for m, c in margins.items()}
@@ -87,22 +90,23 @@ def mixing_probabilities(docs: DataFrame, margins: dict[str, Column], targets: d
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     factors = (rake(cells, targets).withColumn("factor", F.col("weight") * total / F.col("tokens"))
                .select(*[F.col(m).alias(f"_m_{m}") for m in margins], F.col("factor").alias("_factor")).checkpoint())
-    top, count = factors.agg(F.max("_factor"), F.count("*")).first()
-    if count <= MAX_BROADCAST_CELLS:
+    if factors.count() <= MAX_BROADCAST_CELLS:
         factors = F.broadcast(factors)
-    probability = F.least(F.col("_factor") / F.lit(top or 1.0), F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text), F.lit("mix")), 11) / F.lit(float(2**53))
+    whole = F.floor("_factor")
+    copies = whole + (draw < F.col("_factor") - whole).cast("long")
     match = [category[m] == F.col(f"_m_{m}") for m in margins]
     mix = F.struct(*[F.col(f"_m_{m}").alias(m) for m in margins], n_tokens.alias("n_tokens"),
-                   F.col("_factor").alias("factor"), probability.alias("probability"),
-                   (draw < probability).alias("selected"))
+                   F.col("_factor").alias("factor"), F.least("_factor", F.lit(1.0)).alias("probability"),
+                   (copies > 0).alias("selected"), copies.alias("copies"))
     return docs.join(factors, match).select(*[c for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def sample_mix(docs: DataFrame, margins: dict[str, Column], targets: dict[str, float | dict[str, float]],
                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The sampled rows of ``docs``, with its columns."""
+    """The sampled rows of ``docs``, with its columns; rows of growing cells can be repeated."""
     packed = docs.select(F.struct(*docs.columns).alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"),
                          *[c.alias(f"_c_{m}") for m, c in margins.items()])
     named = {m: F.col(f"_c_{m}") for m in margins}
-    return mixing_probabilities(packed, named, targets, "_id", "_text").where("mix.selected").select("_row.*")
+    sampled = mixing_probabilities(packed, named, targets, "_id", "_text").where("mix.selected")
+    return sampled.select("_row", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("_row.*")
