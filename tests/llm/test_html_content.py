@@ -38,3 +38,11 @@ def test_best_region_equals_all_regions():
         first, last = hc.best_region(items)
         best = max(total(a, b) for a in range(len(items)) for b in range(a, len(items)))
         assert (last < 0 and best <= 0) or abs(total(first, last) - best) < 1e-9
+
+
+def test_missing_end_tags_hide_no_text():
+    body = "<article><p>Some words of the article.</p></article>"
+    for start in ("<head><title>T</title><body>", "<head><meta charset=utf-8><script>'<p>no</p>'</script>", "<svg viewBox='0 0 1 1'/>",
+                  "<svg><path d='M0 0'>", "<button>", "<head><title>T</title></head><svg><text>no</text></svg>"):
+        for end in ("", "<svg><text>no</text></svg><button>no</button>"):
+            assert hc.main_text(start + body + end) == hc.plain_text(start + body + end) == "Some words of the article."

@@ -35,8 +35,13 @@ ship_by_value()
 MAX_LABELLED = 5_000
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|head|select|button|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r".*?(?:</\1\s*>|\Z)"
+    # without an end tag, these hide the rest of the page
+    r"|<(script|style|noscript|template|iframe|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    # without an end tag of their own, these hide nothing
+    r"|<(svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>(?:(?!<\2\b).)*?</\2\s*>"
+    # the head ends with its last element, whether </head> follows or not
+    r"|<head\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:\s++|<!--.*?-->|<(?:meta|link|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<(title|script|style|noscript|template)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\3\s*>)*+"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -119,7 +124,7 @@ def runs(page: str) -> Iterator[Run]:
         if not m:
             return
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[5] or "").lower()
         if not tag:
             continue
         tags += 1
@@ -129,13 +134,13 @@ def runs(page: str) -> Iterator[Run]:
             block += 1
             ends_in_space = True
             links = 0 if tag not in ("li", "div") else links
-            element = "" if m[2] else tag
+            element = "" if m[4] else tag
         if tag == "a":
-            links = 0 if m[2] else 1
-        if tag in SECTIONS and not m[4].endswith("/"):
-            if not m[2]:
+            links = 0 if m[4] else 1
+        if tag in SECTIONS and not m[6].endswith("/"):
+            if not m[4]:
                 outer = open_sections[-1][1] if open_sections else ""
-                open_sections.append((tag, outer or section_kind(tag, m[4], articles > 0)))
+                open_sections.append((tag, outer or section_kind(tag, m[6], articles > 0)))
                 articles += tag == "article"
             elif any(t == tag for t, _ in open_sections):
                 while True:
