@@ -44,6 +44,11 @@ def test_bit_sliced_distances(radius):
     assert links == {(i, j) for i in range(200) for j in range(i + 1, 200) if (plain[i] ^ plain[j]).bit_count() <= radius}
 
 
+def test_distant_fingerprints_are_abandoned():
+    fps = np.random.default_rng(8).integers(-2**63, 2**63 - 1, 200)
+    assert list(sd.links_within(fps, 2)) == []
+
+
 @pytest.mark.parametrize("max_file", [4096, 1])
 @pytest.mark.parametrize("radius", [0, 1, 2])
 def test_links_connect_the_same_groups(rows, spark, radius, max_file):

@@ -9,8 +9,8 @@ Finding links without comparing all pairs:
     least two of them, so each distinct fingerprint is filed under every pair of blocks.
   * Inside a file, fingerprints are stored as vertical bit planes: word ``j`` of plane
     ``p`` holds bit ``p`` of 64 fingerprints.  Distances to one fingerprint are summed for
-    64 others at a time by carry-save counters that overflow beyond the radius, and a
-    comparison stops once all have overflowed.
+    64 others at a time by carry-save counters that overflow beyond the radius, and
+    64 others are dropped once all of them have overflowed.
   * A file of over ``max_file`` fingerprints is linked exactly without comparisons: two
     fingerprints within 2 bits share a value at most 1 flipped bit away from either, and
     only 65 fingerprints can share such a value.
@@ -79,20 +79,26 @@ def links_within(fps: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray
     full = np.uint64(2**64 - 1)
     width = max(1, radius.bit_length())
     start = 2**width - (radius + 1)  # so that difference number radius + 1 overflows the counter
+    blocks = planes.shape[1]
     for i in range(n - 1):
-        own = planes[:, i // 64:]
-        counters = [np.full(own.shape[1], full if start >> k & 1 else 0, dtype=np.uint64) for k in range(width)]
-        over = np.zeros(own.shape[1], dtype=np.uint64)
+        at = np.arange(i // 64, blocks)  # words that still hold a fingerprint within the radius
+        counters = [np.full(len(at), full if start >> k & 1 else 0, dtype=np.uint64) for k in range(width)]
+        over = np.zeros(len(at), dtype=np.uint64)
+        over[0] = np.uint64((2 << i % 64) - 1)  # the fingerprint itself and earlier ones
+        if n % 64:
+            over[-1] |= np.uint64(2**64 - 2**(n % 64))  # no fingerprints there
         for p in range(64):
-            carry = own[p] ^ full if bits[i, p] else own[p].copy()
+            carry = planes[p, at] ^ full if bits[i, p] else planes[p, at]
             for counter in counters:
                 carry, counter[:] = counter & carry, counter ^ carry
             over |= carry
-            if p % 8 == 7 and (over == full).all():
-                break
+            if p % 8 == 7 and (done := over == full).any():
+                at, over, counters = at[~done], over[~done], [c[~done] for c in counters]
+                if not len(at):
+                    break
         else:
-            near = np.flatnonzero(np.unpackbits((~over).view(np.uint8), bitorder="little")) + i // 64 * 64
-            yield i, near[(near > i) & (near < n)]
+            near = np.flatnonzero(np.unpackbits((~over).view(np.uint8), bitorder="little"))
+            yield i, at[near // 64] * 64 + near % 64
 
 
 def _file_links(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
