@@ -86,3 +86,11 @@ def test_one_document_of_each_group_stays(rows):
     assert kept.columns == ["doc_id", "text", "fp"]
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "9", "None"]
     assert sd.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids(rows):
+    docs = rows("doc_id long, text string", (None, "one two three four"), (None, "one two three four"), (None, "a b c d e"),
+                (4, "a b c d e"), (7, "something else entirely it is"), (7, "and now another text with this id"))
+    kept = sorted((str(r["doc_id"]), r["text"]) for r in sd.keep_one_of_each_group(docs).collect())
+    assert kept == [("4", "a b c d e"), ("7", "and now another text with this id"), ("7", "something else entirely it is"),
+                    ("None", "one two three four")]

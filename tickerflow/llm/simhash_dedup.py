@@ -172,8 +172,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
                            radius: int = 2) -> DataFrame:
-    """``docs`` with only the row of the smallest id of each group; rows without an id are kept."""
-    groups = near_duplicate_groups(docs.where(F.col(doc_id).isNotNull()), doc_id, text, shingle_words, radius)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return (docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id]).select(*docs.columns)
-            .unionByName(docs.where(F.col(doc_id).isNull())))
+    """``docs`` with one row of each group: that of the smallest id, then text hash; rows without an id come last."""
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed, "_key", text, shingle_words, radius)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
