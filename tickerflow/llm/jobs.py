@@ -6,11 +6,14 @@ neighbour, with production parameters and over whole tables and texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import (decontamination, html_content, katz_model, secret_scan, sharding, simhash_dedup, source_mixing,
-                            toxicity, vector_search)
+from tickerflow.llm import (decontamination, exact_search, fill_in_middle, html_content, katz_model, secret_scan, sharding,
+                            simhash_dedup, source_mixing, token_alignment, toxicity, vector_search)
+from tickerflow.plans.staging import stage
 from tickerflow.session import storage_root
 from tickerflow.sources.tables import table_path
 
@@ -117,3 +120,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with checksums of both texts."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(finite(x), F.floor(x * 256)))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", scaled)
+    return exact_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder with both vocabularies, by default the one TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = token_alignment.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), pair)
+    groups_sha256 = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    stored = stage(spark, aligned.withColumn("groups_sha256", groups_sha256).drop("groups"), "token_links")
+    return token_alignment.rate_links(stored, token_alignment.link_counts(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
