@@ -12,6 +12,7 @@ from tickerflow.llm.token_alignment import TokenizerPair, align, byte_level_alph
 
 TEXTS = ["Hello world, hello tokens.", "naïve café — 日本語 ሴ ꙮ", "\U0001F600\U0001F9D1‍\U0001F680 ok", "  two  spaces\t\r\n\x00",
          "one <|endoftext|> and </s> <unk> <0x41>", "under▁score", "é ﬁ ｱ K", "a", " ", "same text", "same text",
+         "a  b \u3000c \u180ed\x1c e\u00a0f 's it's  'll", " lead and trail ", "x\n y \n\n z\t w", "1 2 3 , . ; don't 've 42nd",
          "word " * 4000, "x" * 5000, "", None]
 
 
@@ -55,7 +56,7 @@ def test_matches_counted_bytes(rows, files):
     for (_, b), n in counts.items():
         highest[b] = max(n, highest.get(b, 0))
     table = rows("doc_id long, text string, groups int, n long", *[(i, t, 1, 2) for i, t in enumerate(TEXTS)])
-    aligned = align(table, TokenizerPair(*files)).cache()
+    aligned = align(table, TokenizerPair.from_files(*files)).cache()
     assert {(r["a_id"], r["b_id"]): r["n"] for r in link_counts(aligned).collect()} == counts
     got = {r["doc_id"]: r for r in rate_links(aligned, link_counts(aligned)).collect()}
     for i, groups in expected.items():
@@ -65,11 +66,11 @@ def test_matches_counted_bytes(rows, files):
         assert r["n_groups"] == r["n_links"] == len(links)
         assert r["n_best"] == sum(counts[p] == highest[p[1]] for p in links)
         assert r["count_sum"] == sum(counts[p] for p in links)
-    assert [i for i, g in expected.items() if not g] == [5, 13, 14]
+    assert [i for i, g in expected.items() if not g] == [5, 17, 18]
 
 
 def test_tables_without_tokens(rows, files):
-    pair = TokenizerPair(*files)
+    pair = TokenizerPair.from_files(*files)
     for table in (rows("doc_id long, text string"), rows("doc_id long, text string", (None, None), (None, ""))):
         aligned = align(table, pair)
         rated = rate_links(aligned, link_counts(aligned))

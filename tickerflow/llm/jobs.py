@@ -145,7 +145,7 @@ def tokenizer_links(spark: SparkSession, data_dir: str, tokenizers: str | None =
     ``tokenizers`` is the folder with both vocabularies, by default the one TOKENIZER_DIR names.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    pair = token_alignment.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    pair = token_alignment.TokenizerPair.from_files(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     aligned = token_alignment.align(read_table(spark, data_dir, "documents"), pair)
     groups_sha256 = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     stored = stage(spark, aligned.withColumn("groups_sha256", groups_sha256).drop("groups"), "token_links")

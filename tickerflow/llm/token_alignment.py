@@ -10,6 +10,10 @@ inside one character have its span.  Of B's byte-fallback tokens of a character
 last one has a span.  In both cases the last token ends with the span, and the decoded
 bytes of the tokens give the borders before it.
 
+No token of either tokenizer reaches past a single space between two words, so texts are
+aligned word by word, and words that were met before are looked up.  Tokenizers that don't
+promise this get the whole text at once.
+
 The texts of special tokens are plain text.  A text that is null or empty, or that either
 tokenizer doesn't give back byte for byte, has no tokens: its counts are 0 and its lists
 and ``groups`` are empty.
@@ -17,10 +21,13 @@ and ``groups`` are empty.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +41,27 @@ from tickerflow._shipping import ship_by_value
 ship_by_value()
 
 SPACE = "▁"
+#: A space between two words; what it leaves on either side is aligned on its own.
+WORD_BORDER = re.compile(r"(?<=\S)\x20(?=[^\s\u180e])")
+#: Words that are remembered before the memory starts afresh.
+REMEMBERED = 300_000
+#: Characters of output that are handed over at once.
+OUTPUT_CHARS = 1 << 23
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, a_ids array<int>, b_ids array<int>"
 
 
+class Aligned(NamedTuple):
+    """Token counts, the groups as text, and the ids of the linked tokens, one pair per group."""
+    n_a: int
+    n_b: int
+    groups: str
+    a_ids: list[int]
+    b_ids: list[int]
+
+
+NO_TOKENS = Aligned(0, 0, "", [], [])
+
+
 def byte_level_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -58,15 +83,18 @@ def refined_ends(coarse: np.ndarray, exact: np.ndarray, sizes: np.ndarray) -> np
 class TokenizerPair:
     """Both tokenizers, loaded from their files' contents once in each Python process."""
 
-    def __init__(self, byte_level_file: str, piece_file: str):
-        with open(byte_level_file, encoding="utf-8") as f:
-            self.byte_level = f.read()
-        with open(piece_file, "rb") as f:
-            self.pieces = f.read()
+    def __init__(self, byte_level: str, pieces: bytes):
+        self.byte_level, self.pieces = byte_level, pieces
         self._loaded = None
 
-    def __getstate__(self):
-        return self.__dict__ | {"_loaded": None}
+    @classmethod
+    def from_files(cls, byte_level_file: str, piece_file: str) -> TokenizerPair:
+        """The ``tokenizer.json`` of tokenizer A and the model file of tokenizer B."""
+        with open(byte_level_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
+            return cls(a.read(), b.read())
+
+    def __reduce__(self):  # the loaded tokenizers stay behind
+        return TokenizerPair, (self.byte_level, self.pieces)
 
     def load(self) -> None:
         if self._loaded:
@@ -81,19 +109,25 @@ class TokenizerPair:
         b_bytes = [bytes([int(b.IdToPiece(i)[3:5], 16)]) if b.IsByte(i) else b.IdToPiece(i).replace(SPACE, " ").encode()
                    for i in range(b.GetPieceSize())]
         sizes = [np.array([len(t) for t in v]) for v in (a_bytes, b_bytes)]
+        split = json.loads(self.byte_level)["pre_tokenizer"] or {}
+        by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+                   and a.normalizer is None
+                   and not any(re.search(f"[^{SPACE}]{SPACE}", b.IdToPiece(i)) for i in range(b.GetPieceSize())))
+        self._split = WORD_BORDER.split if by_word else lambda text: [text]
+        self._words: dict[str, Aligned | None] = {}
         # Every id as text with each of the marks that can follow it.
         marked = [[f"{i}{mark}" for mark in (",", last) for i in range(len(v))]
                   for v, last in ((a_bytes, "|"), (b_bytes, ";"))]
         self._loaded = a, b, a_bytes, b_bytes, sizes, marked
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids and byte ends of A's and B's tokens; None for a text without tokens."""
+        """Ids and byte ends of A's and B's tokens; None if either doesn't give the text back."""
         self.load()
         a, b, a_bytes, b_bytes, sizes, _ = self._loaded
         whole = f" {text}".encode()
         found = a.encode(f" {text}", add_special_tokens=False)
         a_ids = found.ids
-        if not text or b"".join(map(a_bytes.__getitem__, a_ids)) != whole:
+        if b"".join(map(a_bytes.__getitem__, a_ids)) != whole:
             return None
         pieces = b.encode(text, return_type="proto").pieces
         b_ids = list(map(attrgetter("id"), pieces))
@@ -110,27 +144,52 @@ class TokenizerPair:
         return (a_ids, refined_ends(a_ends, last_of_span, sizes[0][a_ids]),
                 b_ids, refined_ends(b_ends, with_span, sizes[1][b_ids]))
 
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Token counts, number of groups, the groups as text, and the ids of the linked tokens."""
-        found = self.tokens(text)
+    def align_words(self, words: list[str]) -> list[Aligned | None]:
+        """Each word aligned, None if it has no tokens.  Several words must neither begin nor end with white space."""
+        found = self.tokens(" ".join(words))
         if found is None:
-            none = np.zeros(0, np.int32)
-            return 0, 0, 0, "", none, none
+            return [None] if len(words) == 1 else [self.align_words([w])[0] for w in words]
         a_ids, a_ends, b_ids, b_ends = found
         _, a_cut, b_cut = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        a_marks, b_marks = self._loaded[5]
-        parts = []
-        for ids, cut, marks in ((a_ids, a_cut, a_marks), (b_ids, b_cut, b_marks)):
-            codes = ids.copy()
-            codes[cut] += len(marks) // 2
-            group = np.zeros(len(ids), np.int64)
-            group[cut[:-1] + 1] = 1
-            parts.append((codes, np.cumsum(group), marks))
-        # A's and B's tokens in the order of their groups, A's first in each.
-        order = np.argsort(np.concatenate([2 * parts[0][1], 2 * parts[1][1] + 1]), kind="stable")
-        texts = list(map(parts[0][2].__getitem__, parts[0][0].tolist())) + list(map(parts[1][2].__getitem__, parts[1][0].tolist()))
-        groups = "".join(map(texts.__getitem__, order.tolist()))[:-1]
-        return len(a_ids), len(b_ids), len(a_cut), groups, a_ids[a_cut], b_ids[b_cut]
+        texts, groups = [], []
+        for side, (ids, cut, marks) in enumerate(zip((a_ids, b_ids), (a_cut, b_cut), self._loaded[5])):
+            marked = ids.copy()
+            marked[cut] += len(marks) // 2
+            texts += map(marks.__getitem__, marked.tolist())
+            groups.append(2 * np.searchsorted(cut, np.arange(len(ids))) + side)
+        in_order = np.argsort(np.concatenate(groups), kind="stable")
+        texts = list(map(texts.__getitem__, in_order.tolist()))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = np.searchsorted(a_ends[a_cut], word_ends, "right")  # groups up to the end of each word
+        a_last, b_last = a_cut[cuts - 1] + 1, b_cut[cuts - 1] + 1
+        a_links, b_links = a_ids[a_cut].tolist(), b_ids[b_cut].tolist()
+        aligned, a, b, cut = [], 0, 0, 0
+        for a_end, b_end, cut_end in zip(a_last.tolist(), b_last.tolist(), cuts.tolist()):
+            aligned.append(Aligned(a_end - a, b_end - b, "".join(texts[a + b:a_end + b_end]), a_links[cut:cut_end],
+                                   b_links[cut:cut_end]))
+            a, b, cut = a_end, b_end, cut_end
+        return aligned
+
+    def align(self, text: str) -> Aligned:
+        """``text`` aligned word by word."""
+        if not text:
+            return NO_TOKENS
+        self.load()
+        parts = self._split(text)
+        if len(self._words) > REMEMBERED:
+            self._words.clear()
+        unknown = set(parts).difference(self._words)
+        # The first and the last part may begin or end with white space.
+        alone = {p for p in (parts[0], parts[-1]) if p in unknown and len(self._split(f"x {p} x")) != 3}
+        for words in (list(unknown - alone), *([p] for p in alone)):
+            if words:
+                self._words.update(zip(words, self.align_words(words)))
+        found = list(map(self._words.__getitem__, parts))
+        if None in found:
+            return NO_TOKENS
+        n_a, n_b, groups, a_ids, b_ids = zip(*found)
+        return Aligned(sum(n_a), sum(n_b), "".join(groups)[:-1], list(chain.from_iterable(a_ids)),
+                       list(chain.from_iterable(b_ids)))
 
 
 def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,13 +200,23 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", te
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
+    def batch(ids: pa.Array, found: list[Aligned]) -> pa.RecordBatch:
+        n_a, n_b, groups, a_ids, b_ids = zip(*found)
+        lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)], dtype=np.int32),
+                                          np.fromiter(chain.from_iterable(c), np.int32)) for c in (a_ids, b_ids)]
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), lists[0].value_lengths().cast(pa.int64()),
+             pa.array(groups, pa.string()), *lists], ["doc_id", "n_a", "n_b", "n_groups", "groups", "a_ids", "b_ids"])
+
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (*[pa.int64()] * 3, pa.string(), *[pa.list_(pa.int32())] * 2)
         for b in batches:
-            found = [tokenizers.align(t.as_py() or "") for t in b.column(1)]
-            columns = zip(*found) if found else ((),) * 6
-            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                                             ["doc_id", "n_a", "n_b", "n_groups", "groups", "a_ids", "b_ids"])
+            found, start, size = [], 0, 0
+            for i, t in enumerate(b.column(1), 1):
+                found.append(tokenizers.align(t.as_py() or ""))
+                size += len(found[-1].groups)
+                if size >= OUTPUT_CHARS or i == b.num_rows:
+                    yield batch(b.column(0).slice(start, i - start), found)
+                    found, start, size = [], i, 0
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(aligned, f"doc_id {kind}, {ALIGNED}")
