@@ -45,21 +45,21 @@ SPACE = "▁"
 WORD_BORDER = re.compile(r"(?<=\S)\x20(?=[^\s\u180e])")
 #: Words that are remembered before the memory starts afresh.
 REMEMBERED = 300_000
-#: Characters of output that are handed over at once.
-OUTPUT_CHARS = 1 << 23
+#: Characters that are aligned together, unless one text has more.
+CHARS_AT_ONCE = 1 << 19
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, a_ids array<int>, b_ids array<int>"
 
 
 class Aligned(NamedTuple):
-    """Token counts, the groups as text, and the ids of the linked tokens, one pair per group."""
+    """Token counts, the groups as text, and the 32-bit ids of the linked tokens, one pair per group."""
     n_a: int
     n_b: int
     groups: str
-    a_ids: list[int]
-    b_ids: list[int]
+    a_ids: bytes
+    b_ids: bytes
 
 
-NO_TOKENS = Aligned(0, 0, "", [], [])
+NO_TOKENS = Aligned(0, 0, "", b"", b"")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -162,34 +162,35 @@ class TokenizerPair:
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         cuts = np.searchsorted(a_ends[a_cut], word_ends, "right")  # groups up to the end of each word
         a_last, b_last = a_cut[cuts - 1] + 1, b_cut[cuts - 1] + 1
-        a_links, b_links = a_ids[a_cut].tolist(), b_ids[b_cut].tolist()
+        a_links, b_links = (ids.astype(np.int32).tobytes() for ids in (a_ids[a_cut], b_ids[b_cut]))
         aligned, a, b, cut = [], 0, 0, 0
         for a_end, b_end, cut_end in zip(a_last.tolist(), b_last.tolist(), cuts.tolist()):
-            aligned.append(Aligned(a_end - a, b_end - b, "".join(texts[a + b:a_end + b_end]), a_links[cut:cut_end],
-                                   b_links[cut:cut_end]))
+            aligned.append(Aligned(a_end - a, b_end - b, "".join(texts[a + b:a_end + b_end]),
+                                   a_links[4 * cut:4 * cut_end], b_links[4 * cut:4 * cut_end]))
             a, b, cut = a_end, b_end, cut_end
         return aligned
 
-    def align(self, text: str) -> Aligned:
-        """``text`` aligned word by word."""
-        if not text:
-            return NO_TOKENS
+    def align(self, texts: list[str]) -> list[Aligned]:
+        """Every text, aligned word by word."""
         self.load()
-        parts = self._split(text)
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
-        unknown = set(parts).difference(self._words)
-        # The first and the last part may begin or end with white space.
-        alone = {p for p in (parts[0], parts[-1]) if p in unknown and len(self._split(f"x {p} x")) != 3}
-        for words in (list(unknown - alone), *([p] for p in alone)):
-            if words:
-                self._words.update(zip(words, self.align_words(words)))
-        found = list(map(self._words.__getitem__, parts))
+        words, split = self._words, [self._split(t) for t in texts]
+        if len(words) > REMEMBERED:
+            words.clear()
+        unknown = set(chain.from_iterable(split)).difference(words)
+        # The first and the last part of a text may begin or end with white space.
+        alone = {p for parts in split for p in (parts[0], parts[-1]) if p in unknown and len(self._split(f"x {p} x")) != 3}
+        for some in (list(unknown - alone), *([p] for p in alone)):
+            if some:
+                words.update(zip(some, self.align_words(some)))
+        return [self._joined(list(map(words.__getitem__, parts))) if text else NO_TOKENS
+                for text, parts in zip(texts, split)]
+
+    @staticmethod
+    def _joined(found: list[Aligned | None]) -> Aligned:
         if None in found:
             return NO_TOKENS
         n_a, n_b, groups, a_ids, b_ids = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), "".join(groups)[:-1], list(chain.from_iterable(a_ids)),
-                       list(chain.from_iterable(b_ids)))
+        return Aligned(sum(n_a), sum(n_b), "".join(groups)[:-1], b"".join(a_ids), b"".join(b_ids))
 
 
 def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,22 +202,22 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", te
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def batch(ids: pa.Array, found: list[Aligned]) -> pa.RecordBatch:
-        n_a, n_b, groups, a_ids, b_ids = zip(*found)
-        lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)], dtype=np.int32),
-                                          np.fromiter(chain.from_iterable(c), np.int32)) for c in (a_ids, b_ids)]
+        n_a, n_b, groups, *links = zip(*found)
+        lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)], dtype=np.int32) // 4,
+                                          np.frombuffer(b"".join(c), np.int32)) for c in links]
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), lists[0].value_lengths().cast(pa.int64()),
              pa.array(groups, pa.string()), *lists], ["doc_id", "n_a", "n_b", "n_groups", "groups", "a_ids", "b_ids"])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found, start, size = [], 0, 0
+            texts, start, chars = [], 0, 0
             for i, t in enumerate(b.column(1), 1):
-                found.append(tokenizers.align(t.as_py() or ""))
-                size += len(found[-1].groups)
-                if size >= OUTPUT_CHARS or i == b.num_rows:
-                    yield batch(b.column(0).slice(start, i - start), found)
-                    found, start, size = [], i, 0
+                texts.append(t.as_py() or "")
+                chars += len(texts[-1])
+                if chars >= CHARS_AT_ONCE or i == b.num_rows:
+                    yield batch(b.column(0).slice(start, i - start), tokenizers.align(texts))
+                    texts, start, chars = [], i, 0
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(aligned, f"doc_id {kind}, {ALIGNED}")
