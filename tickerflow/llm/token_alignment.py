@@ -43,10 +43,10 @@ ship_by_value()
 SPACE = "▁"
 #: A space between two words; what it leaves on either side is aligned on its own.
 WORD_BORDER = re.compile(r"(?<=\S)\x20(?=[^\s\u180e])")
-#: Words that are remembered before the memory starts afresh.
-REMEMBERED = 300_000
+#: Words that are remembered; words that keep coming back stay when the others go.
+REMEMBERED = 150_000
 #: Characters that are aligned together, unless one text has more.
-CHARS_AT_ONCE = 1 << 19
+CHARS_AT_ONCE = 1 << 17
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, a_ids array<int>, b_ids array<int>"
 
 
@@ -115,6 +115,7 @@ class TokenizerPair:
                    and not any(re.search(f"[^{SPACE}]{SPACE}", b.IdToPiece(i)) for i in range(b.GetPieceSize())))
         self._split = WORD_BORDER.split if by_word else lambda text: [text]
         self._words: dict[str, Aligned | None] = {}
+        self._earlier: dict[str, Aligned | None] = {}
         # Every id as text with each of the marks that can follow it.
         marked = [[f"{i}{mark}" for mark in (",", last) for i in range(len(v))]
                   for v, last in ((a_bytes, "|"), (b_bytes, ";"))]
@@ -174,9 +175,12 @@ class TokenizerPair:
         """Every text, aligned word by word."""
         self.load()
         words, split = self._words, [self._split(t) for t in texts]
-        if len(words) > REMEMBERED:
-            words.clear()
+        if len(words) > REMEMBERED // 2:
+            self._earlier, self._words = words, {}
+            words = self._words
         unknown = set(chain.from_iterable(split)).difference(words)
+        words.update((w, self._earlier[w]) for w in unknown.intersection(self._earlier))
+        unknown.difference_update(words)
         # The first and the last part of a text may begin or end with white space.
         alone = {p for parts in split for p in (parts[0], parts[-1]) if p in unknown and len(self._split(f"x {p} x")) != 3}
         for some in (list(unknown - alone), *([p] for p in alone)):
