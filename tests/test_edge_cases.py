@@ -207,8 +207,9 @@ def test_only_whole_feeds_are_read(spark):
     feed = f"<feed>{entry}</feed>"
     prefixed = ("<a:feed xmlns:a='atom' xmlns:o='other'><a:entry><o:title>no</o:title><a:title>4 - A</a:title>"
                 "<a:link href='x'/></a:entry></a:feed>")
-    good = [feed, f"<?xml version='1.0'?>\n<!-- c -->{feed} \n<!-- end -->", prefixed]
-    bad = [feed + "junk", feed + "<x", feed + feed, feed + "<x/>", "junk" + feed, feed[:-3], None]
+    hidden = f"<feed><!-- </feed> <![CDATA[ -->{entry}<note><![CDATA[</feed> <!-- ]]></note><?x </feed> ?></feed>"
+    good = [feed, hidden, f"<?xml version='1.0'?>\n<!-- c -->{feed} \n<!-- end -->", prefixed]
+    bad = [feed + "junk", feed + "<x", feed + feed, feed + "<x/>", "junk" + feed, feed[:-3], feed + "<![CDATA[ ]]>", feed + "<!-- c", None]
     df = spark.createDataFrame([(T0, str(i), b) for i, b in enumerate(good + bad)],
                                "poll_ts timestamp, poll_form string, body string")
     found = feed_entries(df).collect()
@@ -221,7 +222,9 @@ def test_only_whole_ownership_documents_are_read(spark):
     doc = lambda p="": f"<{p}ownershipDocument>{tx.format(p=p)}</{p}ownershipDocument>"
     cases = {"plain": (doc(), None), "prefix": (doc("n:").replace("Document>", "Document xmlns:n='u'>", 1), None),
              "junk": (doc() + "junk", "bad_xml"), "second": (doc() + doc(), "bad_xml"),
-             "other": ("<other/>", "no_transaction")}
+             "other": ("<other/>", "no_transaction"),
+             "spaces": (f"<?xml version='1.0'?>{' ' * 100_000}{doc()}", None),
+             "hidden end": (doc().replace("<non", "<!-- </ownershipDocument> --><non", 1), None)}
     df = spark.createDataFrame([(k, "4", f"<XML>{x}</XML>") for k, (x, _) in cases.items()],
                                "k string, poll_form string, content string")
     found = {r.k: r.reason for r in fops.parse_ownership(df).select("k", fops.rejection_reason().alias("reason")).collect()}
@@ -232,13 +235,8 @@ def test_only_whole_json_bodies_are_read(spark):
     good = '{"stories":[{"id":"s1","id":"s2"}]}'
     bodies = [good, good + " junk", good + good, good + ',"x":1', good[:-1], "[" + good, None]
     df = spark.createDataFrame([(T0, b) for b in bodies], "poll_ts timestamp, body string")
-    key = "spark.sql.variant.allowDuplicateKeys"
-    spark.conf.set(key, "true")
-    try:
-        assert [r.story_id for r in news_stories(df).collect()] == ["s2"]
-        assert sorted(r.reason for r in rejected_stories(df).collect()) == ["bad_json"] * 5 + ["null_body"]
-    finally:
-        spark.conf.unset(key)
+    assert [r.story_id for r in news_stories(df).collect()] == ["s2"]
+    assert sorted(r.reason for r in rejected_stories(df).collect()) == ["bad_json"] * 5 + ["null_body"]
 
 
 def test_volumes_at_the_64_bit_limit(spark):
@@ -251,3 +249,15 @@ def test_volumes_at_the_64_bit_limit(spark):
     assert [r.ticker for r in sops.short_spikes(df).collect()] == ["A"]
     assert all(0.3 < r.pooled_share < 0.4 for r in sops.moving_share(df).collect())
     assert all(0.3 < r.pooled_share < 0.4 for r in sops.ticker_summary(df).collect())
+    load = df.withColumnRenamed("dp_percentage", "pct")
+    totals = {r.trade_day.day: r for r in sops.market_share(load, sops.short_spikes(df)).collect()}
+    assert 0.3 < totals[1].pooled_share < 0.4 and totals[1].total_volume is None
+
+
+def test_quotes_outside_values_are_text(spark):
+    from tickerflow.functions.html import html_to_text
+    bodies = {"<p class=it's>Hello I don't know</p><p>Second</p>": "Hello I don't know Second",
+              "<a href = '>' title=\"a>b\" x=1>in</a> it's": "in it's", "<p id=''>a</p><br'>b": "a b",
+              "<p " + "a='b' " * 50_000 + ">c": "c"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.t for r in df.select("body", html_to_text(F.col("body")).alias("t")).collect()} == bodies

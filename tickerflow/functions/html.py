@@ -35,9 +35,10 @@ _TABLE_OPEN = r"(?i)\A<table[\s>/]"
 _TABLE_CLOSE = r"(?i)\A</table\s*>"
 _ANY_TABLE = r"(?i)</?table[\s>/]"
 # A tag starts with a letter, '/', '!' or '?' so that a bare '<' in prose stays text;
-# quoted attribute values may contain '>'.
+# quoted attribute values may contain '>'.  A quote opens a value only right after '=';
+# anywhere else, as in <p class=it's>, it is an ordinary character.
 # The repeats are possessive: they never backtrack, so a long tag needs no deep recursion.
-_TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_TAG = r"""<[A-Za-z/!?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _LOOSE_TAG = r"<[^>]+>"
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What may stand around the root element: white space, comments and processing instructions.
-_MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+# Parts that may hold what looks like a tag: comments, processing instructions and CDATA.
+# CDATA, which may not stand outside the root, and parts without an end leave a mark.
+_NO_TAGS = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[).*?\]\]>|(<!--|<\?|<!\[CDATA\[).*\z"
 _NAME = r"[A-Za-z_][\w.-]*"
 
 
@@ -17,9 +18,10 @@ def is_one_document(text: Column, root: str) -> Column:
     that is followed by stray text or a second root.  ``root`` may have a prefix.
     """
     prefix = rf"(?:{_NAME}:)?"
-    starts = text.rlike(rf"\A\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^>]*+>)?{_MISC}<{prefix}{root}[\s>/]")
-    after = F.regexp_replace(text, rf"(?s)\A.*?(?:</{prefix}{root}\s*>|<{prefix}{root}(?:\s[^>]*)?/>)", "")
-    return starts & after.rlike(rf"\A{_MISC}\z")
+    tags = F.regexp_replace(text, _NO_TAGS, "$1$2")
+    starts = tags.rlike(rf"\A\x{{FEFF}}?\s*+(?:<!DOCTYPE[^>]*+>)?\s*+<{prefix}{root}[\s>/]")
+    after = F.regexp_replace(tags, rf"(?s)\A.*?(?:</{prefix}{root}\s*>|<{prefix}{root}(?:\s[^>]*)?/>)", "")
+    return starts & after.rlike(r"\A\s*+\z")
 
 
 def without_root_prefix(text: Column, root: str) -> Column:

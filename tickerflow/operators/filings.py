@@ -39,7 +39,7 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                 "columnNameOfCorruptRecord": "_corrupt_record"}
 # The document element must be ownershipDocument (after an optional declaration,
 # processing instructions, comments and whitespace).
-_OWNERSHIP_ROOT = r"(?s)\A(?:<\?.*?\?>|<!--.*?-->|\s)*<ownershipDocument[\s>/]"
+_OWNERSHIP_ROOT = r"(?s)\A(?:<\?.*?\?>|<!--.*?-->|\s++)*+<ownershipDocument[\s>/]"
 
 
 def form_test(entries: DataFrame, exact: bool = False) -> DataFrame:

@@ -220,16 +220,20 @@ def ticker_summary(days: DataFrame) -> DataFrame:
 
 
 def market_share(load: DataFrame, spikes: DataFrame) -> DataFrame:
-    """Per trade day: rows, summed volumes, pooled share and the number of spikes."""
-    total = F.sum("darkpool_volume")
+    """Per trade day: rows, summed volumes, pooled share and the number of spikes.
+
+    The share comes from exact sums; a total that 64 bits can't hold is null.
+    """
     per_day = (load.where(F.col("trade_day").isNotNull())
                .groupBy("trade_day")
-               .agg(F.count(F.lit(1)).alias("n_tickers"), F.sum("short_volume").alias("total_short"),
-                    total.alias("total_volume")))
+               .agg(F.count(F.lit(1)).alias("n_tickers"), F.sum(exact("short_volume")).alias("_short"),
+                    F.sum(exact("darkpool_volume")).alias("_total")))
     spike_days = spikes.groupBy("trade_day").agg(F.count(F.lit(1)).alias("n_spikes"))
     return (per_day.join(spike_days, "trade_day", "left")
-            .select("trade_day", "n_tickers", "total_short", "total_volume",
-                    F.when(F.col("total_volume") != 0, F.col("total_short") / F.col("total_volume")).alias("pooled_share"),
+            .select("trade_day", "n_tickers", F.col("_short").try_cast("bigint").alias("total_short"),
+                    F.col("_total").try_cast("bigint").alias("total_volume"),
+                    F.when(F.col("_total") != 0, F.col("_short").cast("double") / F.col("_total").cast("double"))
+                    .alias("pooled_share"),
                     F.coalesce("n_spikes", F.lit(0)).alias("n_spikes")))
 
 

@@ -21,8 +21,6 @@ def build_session(master: str | None = None, app_name: str = "tickerflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               # a repeated key in a JSON object is valid; the last one counts
-               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

@@ -28,7 +28,12 @@ def story_time(story: Column) -> Column:
 
 def parse_news_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'null_body', 'bad_json' or 'no_stories') and ``stories``
-    (array of variants; null unless ok).  A JSON null ``stories`` counts as absent."""
+    (array of variants; null unless ok).  A JSON null ``stories`` counts as absent.
+
+    A repeated key in a JSON object is valid and the last one counts.  Spark refuses it
+    unless the session says otherwise, so this sets the session's option.
+    """
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first JSON value, so the body is also read inside an array
     # and as a member: only a body that is exactly one value fits both places.
     body = F.col("body")
