@@ -17,7 +17,7 @@ from tickerflow.functions.values import evaluate_once, strict_decimal, utc_day
 from tickerflow.functions.xml import is_one_document, without_prefixes
 from tickerflow.operators.incremental import first_seen
 from tickerflow.sources.submissions import (company_name, distinct_submissions, header_ticker,
-                                            primary_document, submission_link_of, xml_block)
+                                            primary_document, strip_space, submission_link_of, xml_block)
 
 # Forms watched on the feed, in the order they are polled within one cycle; the order
 # breaks ties between filings first listed by the same poll time.
@@ -30,6 +30,7 @@ RECORD_COLUMNS = ["raw_link", "filing_title", "form_type", "first_poll_ts", "tic
 
 FORM4_SCHEMA = (
     "issuer struct<issuerTradingSymbol: array<string>>, "
+    "reportingOwner array<struct<reportingOwnerId: array<struct<rptOwnerCik: array<string>>>>>, "
     "nonDerivativeTable struct<nonDerivativeTransaction: array<struct<"
     "transactionDate: struct<value: array<string>>, "
     "transactionAmounts: struct<transactionShares: struct<value: array<string>>, "
@@ -182,15 +183,23 @@ def rejected_of(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("reason").isNotNull()).select("raw_link", "poll_form", "reason")
 
 
+def owner_ids(document) -> F.Column:
+    """The distinct numbers of a filing's reporting owners, trimmed, without empty ones."""
+    ids = F.flatten(F.flatten(F.transform(document["reportingOwner"],
+                                          lambda o: F.transform(o["reportingOwnerId"], lambda i: i["rptOwnerCik"]))))
+    return F.array_distinct(F.filter(F.transform(ids, strip_space), lambda i: i != ""))
+
+
 def all_transactions(filings: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Every non-derivative transaction of each accepted form 4 filing, in document order."""
+    """Every non-derivative transaction of each accepted form 4 filing, in document order, with the owners' numbers."""
     form4 = filings.where(F.col("poll_form") == INSIDER_FORM)
     parsed = parse_ownership(attach_submissions(form4, submissions))
     ok = parsed.where(rejection_reason().isNull())
     ticker = F.coalesce(F.get(F.col("_own.issuer.issuerTradingSymbol"), 0), F.lit("UNKNOWN"))
-    exploded = ok.select("raw_link", ticker.alias("ticker"), F.posexplode("_txs").alias("tx_index", "tx"))
+    exploded = ok.select("raw_link", ticker.alias("ticker"), owner_ids(F.col("_own")).alias("owner_ids"),
+                         F.posexplode("_txs").alias("tx_index", "tx"))
     return exploded.select("raw_link", F.col("tx_index").cast("int").alias("tx_index"), "ticker",
-                           *[c.alias(n) for c, n in zip(_transaction_fields(F.col("tx")), TX_FIELD_NAMES)])
+                           *[c.alias(n) for c, n in zip(_transaction_fields(F.col("tx")), TX_FIELD_NAMES)], "owner_ids")
 
 
 def with_filing_day(records: DataFrame) -> DataFrame:

@@ -54,21 +54,34 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def only_touched(stored: DataFrame, batch: DataFrame, column: str, most: int = 5000) -> DataFrame:
+    """``stored`` cut to the partitions that rows of ``batch`` could be in.
+
+    The batch's values of the partition column are days, so there are few of them; they
+    become a filter that prunes the scan.  Beyond ``most`` values, as odd data may hold,
+    the whole table is read.
+    """
+    values = [r[0] for r in batch.select(column).distinct().limit(most + 1).collect()]
+    return stored if len(values) > most or None in values else stored.where(F.col(column).isin(values))
+
+
 def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                partition_by: str | Sequence[str] | None = None) -> int | None:
     """Idempotent append: write the batch rows whose keys the table does not hold yet.
 
     Rows already stored are never replaced, so the first arrival of a key wins and
     loading the same batch again adds nothing.  The batch must hold one row per key.
-    The anti-join reads only the key columns of the table, and when a key is also the
-    partition column Spark prunes the partitions the batch cannot touch.
+    The anti-join reads only the key columns of the table, and if a key is also the
+    partition column, only the partitions that the batch can touch.
     """
     existing = read_if_exists(spark, path, batch.schema)
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     new_rows = batch
     if existing is not None:
+        for part in set(parts) & set(keys):
+            existing = only_touched(existing, batch, part)
         stored = existing.select(*keys)
         new_rows = batch.join(stored, _key_match(batch, stored, keys), "left_anti")
-    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     if parts:
         new_rows = new_rows.hint("rebalance", *parts)
     writer = new_rows.write.mode("append")

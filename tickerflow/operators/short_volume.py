@@ -244,3 +244,30 @@ def share_quantiles(load: DataFrame, accuracy: int = 10000) -> DataFrame:
             .groupBy("trade_day")
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
             .select("trade_day", "n_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def stated_values(daily: DataFrame) -> DataFrame:
+    """The value that each file states for a (trading_date, ticker): that of its lowest line."""
+    best = F.min_by(F.struct("short_volume", "darkpool_volume", "dp_percentage"), F.col("line_no"))
+    return (daily.groupBy("file_date", "trading_date", "ticker").agg(best.alias("r"))
+            .select("file_date", "trading_date", "ticker", "r.*"))
+
+
+def value_versions(stated: DataFrame) -> DataFrame:
+    """Every value that a (trading_date, ticker) has had, with the file dates between which it held.
+
+    A stated value is a new version if it differs from the one before it in file order.
+    The windows hold one row per file that mentions the key.
+    """
+    key = Window.partitionBy("trading_date", "ticker").orderBy("file_date")
+    volumes = F.struct("short_volume", "darkpool_volume")
+    changes = stated.withColumn("_before", F.lag(volumes).over(key)).where(
+        F.col("_before").isNull() | (F.col("_before") != volumes))
+    return changes.select("trading_date", "ticker", F.row_number().over(key).alias("version"), "short_volume",
+                          "darkpool_volume", "dp_percentage", F.col("file_date").alias("known_from"),
+                          F.lead("file_date").over(key).alias("known_to"))
+
+
+def versions_as_of(versions: DataFrame, day: str) -> DataFrame:
+    """The one version per key that was known once the file of ``day`` (YYYYMMDD) had come."""
+    return versions.where((F.col("known_from") <= day) & (F.col("known_to").isNull() | (F.col("known_to") > day)))

@@ -231,3 +231,61 @@ def pending(records: DataFrame, reports: DataFrame, locales=("ko", "ja")) -> Dat
     done = (reports.where(F.col("locale").isNotNull())
             .select("raw_link", F.lower(F.regexp_replace("locale", r"\A\s+|\s+\z", "")).alias("locale")))
     return wanted.join(done, ["raw_link", "locale"], "left_anti")
+
+
+def share_around_filings(filings: DataFrame, days: DataFrame, reach: int = 10) -> DataFrame:
+    """Pooled short share per form and trading-day offset from the filing.
+
+    Offset 0 is the ticker's first volume row on or after the filing day, -1 the last one
+    before it; days without a row don't count.  Filings are first counted per ticker, day
+    and form.  One window per ticker, of at most two rows a day, numbers the volume rows
+    and finds each filing day's place among them; the offsets are then an equi-join on
+    (ticker, number).
+    """
+    events = filings.groupBy("ticker", F.col("filing_day").alias("day"), "form_type").agg(F.count("*").alias("n"))
+    none = F.lit(None).cast("bigint")
+    both = (events.select("ticker", "day").distinct()
+            .select("ticker", "day", F.lit(0).alias("is_volume"), none.alias("short"), none.alias("total"))
+            .unionByName(days.select("ticker", F.col("trade_day").alias("day"), F.lit(1).alias("is_volume"),
+                                     F.col("short_volume").alias("short"), F.col("darkpool_volume").alias("total"))))
+    before = Window.partitionBy("ticker").orderBy("day", "is_volume").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = both.withColumn("number", F.coalesce(F.sum("is_volume").over(before), F.lit(0)))
+    volume = numbered.where("is_volume = 1").select("ticker", "number", "short", "total")
+    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("day_offset")
+    asked = (events.join(numbered.where("is_volume = 0").select("ticker", "day", "number"), ["ticker", "day"])
+             .select("ticker", "form_type", "n", "number", offsets)
+             .withColumn("number", F.col("number") + F.col("day_offset")))
+    times_n = lambda c: F.sum((F.col(c).cast("decimal(19,0)") * F.col("n").cast("decimal(18,0)")).cast("decimal(38,0)"))
+    return (asked.join(volume, ["ticker", "number"]).groupBy("form_type", "day_offset")
+            .agg(F.sum("n").alias("n_filings"), times_n("short").alias("_short"), times_n("total").alias("_total"))
+            .select("form_type", "day_offset", "n_filings",
+                    F.when(F.col("_total") != 0, F.col("_short").cast("double") / F.col("_total").cast("double"))
+                    .alias("pooled_share")))
+
+
+def selling_clusters(transactions: DataFrame, gap_days: int = 7, min_insiders: int = 2) -> DataFrame:
+    """Periods in which at least ``min_insiders`` different insiders of a ticker sold shares.
+
+    ``transactions`` carry ``owner_ids``, the numbers of the reporting owners.  A sale day
+    more than ``gap_days`` after the one before starts a new period.  Sales are reduced
+    to one row per ticker and day before the periods are cut, so a busy ticker's window
+    holds at most one row a day, and insiders are counted by a grouping of their own.
+    """
+    sales = keyed_trades(transactions.where(F.col("transaction_type") == "Sell"))
+    days = (sales.groupBy("ticker", "tx_day")
+            .agg(F.count("*").alias("n_sales"), F.sum("shares_traded").alias("shares_sold")))
+    by_day = Window.partitionBy("ticker").orderBy("tx_day")
+    previous = F.lag("tx_day").over(by_day)
+    starts = F.when(previous.isNull() | (F.datediff("tx_day", previous) > gap_days), F.col("tx_day"))
+    days = (days.withColumn("_start", starts)
+            .withColumn("first_day", F.last("_start", ignorenulls=True).over(by_day)))
+    periods = (days.groupBy("ticker", "first_day")
+               .agg(F.max("tx_day").alias("last_day"), F.sum("n_sales").alias("n_sales"),
+                    F.sum("shares_sold").alias("shares_sold")))
+    insiders = (sales.select("ticker", "tx_day", F.explode("owner_ids").alias("owner")).distinct()
+                .join(days.select("ticker", "tx_day", "first_day"), ["ticker", "tx_day"])
+                .select("ticker", "first_day", "owner").distinct()
+                .groupBy("ticker", "first_day").agg(F.count("*").alias("n_insiders"))
+                .where(F.col("n_insiders") >= min_insiders))
+    return periods.join(insiders, ["ticker", "first_day"]).select(
+        "ticker", "first_day", "last_day", "n_insiders", "n_sales", "shares_sold")

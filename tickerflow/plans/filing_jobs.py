@@ -89,6 +89,10 @@ def insider_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insider_transactions_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-derivative transaction of each accepted form 4 filing."""
+    return transactions_with_owners(spark, data_dir).drop("owner_ids")
+
+
+def transactions_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.all_transactions(first_seen_filings(spark, data_dir), read_table(spark, data_dir, "submissions"))
 
 

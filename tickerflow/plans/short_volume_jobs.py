@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import short_volume as ops
 from tickerflow.operators.incremental import append_new
-from tickerflow.plans.staging import write_partitioned
+from tickerflow.plans.staging import stage, write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.tables import read_table
 
@@ -17,6 +17,8 @@ DAILY_SCHEMA = ("file_date string, line_no int, trading_date string, ticker stri
                 "darkpool_volume bigint, dp_percentage double")
 LOAD_SCHEMA = ("trading_date string, ticker string, trade_day date, short_volume bigint, darkpool_volume bigint, "
                "dp_percentage double, file_date string")
+STATEMENT_SCHEMA = ("file_date string, trading_date string, ticker string, short_volume bigint, darkpool_volume bigint, "
+                    "dp_percentage double")
 # Day chosen when no dates are given; the live feed would use yesterday (see previous_day).
 DEFAULT_TRADING_DATES = ("20240105",)
 
@@ -140,3 +142,25 @@ def daily_market_short_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_share_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the short share per trade day."""
     return ops.share_quantiles(load_view(spark, data_dir))
+
+
+def load_statements(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Add what the files state to a table of statements, partitioned by file date.
+
+    A file that is loaded again, or after later ones, changes nothing that is stored.
+    """
+    stated = stage(spark, ops.stated_values(ops.daily_rows(lines)), "statements")
+    append_new(spark, stated, table, ["file_date", "trading_date", "ticker"], "file_date")
+
+
+def short_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a ticker's volume of a day has had, late corrections included.
+
+    The files' statements are stored first; the versions derive from them and are written
+    partitioned by the file date that brought them.
+    """
+    out = fresh_path(spark, "short_volume_history")
+    load_statements(spark, _lines(spark, data_dir), f"{out}/statements")
+    versions = ops.value_versions(spark.read.schema(STATEMENT_SCHEMA).parquet(f"{out}/statements"))
+    write_partitioned(versions, f"{out}/versions", "known_from")
+    return spark.read.schema(versions.schema).parquet(f"{out}/versions").select(*versions.columns)

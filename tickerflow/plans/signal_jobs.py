@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import short_volume as sv
+from tickerflow.operators.coverage import coverage_gaps
 from tickerflow.operators import signals as ops
 from tickerflow.plans import filing_jobs, news_jobs, short_volume_jobs
 from tickerflow.plans.staging import stage, write_partitioned
 from tickerflow.session import fresh_path
+from tickerflow.sources.news_feed import news_stories
 from tickerflow.sources.tables import read_table
 
 SIGNALS_SCHEMA = ("raw_link string, form_type string, ticker string, trade_day date, dp_percentage double, "
@@ -116,3 +118,25 @@ def ticker_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """(text filing, locale) pairs still lacking a Korean or Japanese report."""
     return ops.pending(_records(spark, data_dir), read_table(spark, data_dir, "filing_reports"))
+
+
+def short_share_around_filings(spark: SparkSession, data_dir: str, reach: int = 10) -> DataFrame:
+    """How the issuers' short share moves in the trading days before and after each kind of filing."""
+    filings = stage(spark, ops.keyed_filings(_records(spark, data_dir)).select("ticker", "filing_day", "form_type"),
+                    "event_filings")
+    return ops.share_around_filings(filings, stage(spark, _ticker_days(spark, data_dir), "event_days"), reach)
+
+
+def insider_selling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which several insiders of one issuer sold within days of each other."""
+    sales = filing_jobs.transactions_with_owners(spark, data_dir).where(F.col("transaction_type") == "Sell")
+    return ops.selling_clusters(stage(spark, sales.drop("raw_link", "tx_index"), "insider_sales"))
+
+
+def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls of the filings and news feeds that share no item with the poll before."""
+    links = (filing_jobs.feed_entries(spark, data_dir).where(F.col("link") != "")
+             .select(F.concat(F.lit("filing:"), "poll_form").alias("feed"), "poll_ts", F.col("link").alias("item")))
+    stories = (news_stories(read_table(spark, data_dir, "news_snapshots"))
+               .select(F.lit("news").alias("feed"), "poll_ts", F.col("story_id").alias("item")))
+    return coverage_gaps(stage(spark, links.unionByName(stories), "feed_items"))
