@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickerflow.functions.values import norm_ticker, round2, strict_bigint, strict_date
-from tickerflow.sources.short_volume_files import MIN_FIELDS, split_lines
+from tickerflow.sources.short_volume_files import MIN_FIELDS, split_fields, split_lines
 
 DAILY_COLUMNS = ["file_date", "line_no", "trading_date", "ticker", "short_volume",
                  "darkpool_volume", "dp_percentage"]
@@ -51,6 +51,11 @@ def daily_rows(lines: DataFrame) -> DataFrame:
             .select("file_date", "line_no", *_record_columns()))
 
 
+def rows_without_headers(lines: DataFrame) -> DataFrame:
+    """Typed rows of ``(file_date, line)`` rows from which the header lines are gone already."""
+    return split_fields(lines).where(F.size("fields") >= MIN_FIELDS).select("file_date", *_record_columns())
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with fewer than five fields, with reason 'blank' or 'too_few_fields'."""
     return (split_lines(lines)

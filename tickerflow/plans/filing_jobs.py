@@ -15,6 +15,8 @@ from tickerflow.plans.staging import write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.filing_feed import entry_dropped, entry_without_href, feed_entries as parse_feed_entries
 from tickerflow.sources.filing_feed import parse_snapshots
+from tickerflow.sources.raw_files import (read_snapshot_files, read_submission_files, write_snapshot_files,
+                                          write_submission_files)
 from tickerflow.sources.tables import read_table
 
 RISK_TERMS = ["material weakness", "going concern", "impairment", "litigation", "convertible notes"]
@@ -246,3 +248,13 @@ def filing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     append_new(spark, stored_batch, table, ["raw_link"], "filing_day")
     append_new(spark, stored_batch, table, ["raw_link"], "filing_day")
     return spark.read.schema(batch.schema).parquet(table).select(*batch.columns)
+
+
+def filings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filing records, built from raw text files: snapshots and submissions are landed as such files first."""
+    folder = fresh_path(spark, "filing_files")
+    write_snapshot_files(read_table(spark, data_dir, "filing_feed"), f"{folder}/snapshots")
+    write_submission_files(read_table(spark, data_dir, "submissions"), f"{folder}/submissions")
+    entries = parse_feed_entries(read_snapshot_files(spark, f"{folder}/snapshots"))
+    first = ops.first_seen_filings(ops.form_test(entries))
+    return ops.records_of(ops.resolve_filings(first, read_submission_files(spark, f"{folder}/submissions")))

@@ -11,6 +11,7 @@ from tickerflow.operators import short_volume as ops
 from tickerflow.operators.incremental import append_new
 from tickerflow.plans.staging import stage, write_partitioned
 from tickerflow.session import fresh_path
+from tickerflow.sources.raw_files import read_daily_files, write_daily_files
 from tickerflow.sources.tables import read_table
 
 DAILY_SCHEMA = ("file_date string, line_no int, trading_date string, ticker string, short_volume bigint, "
@@ -164,3 +165,10 @@ def short_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = ops.value_versions(spark.read.schema(STATEMENT_SCHEMA).parquet(f"{out}/statements"))
     write_partitioned(versions, f"{out}/versions", "known_from")
     return spark.read.schema(versions.schema).parquet(f"{out}/versions").select(*versions.columns)
+
+
+def short_volume_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows, read from raw daily files: the lines are landed as such files first."""
+    folder = fresh_path(spark, "short_volume_files")
+    write_daily_files(_lines(spark, data_dir), folder)
+    return ops.rows_without_headers(read_daily_files(spark, folder))

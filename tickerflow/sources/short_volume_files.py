@@ -7,47 +7,33 @@ with the lowest position in a file is its header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickerflow.functions.values import evaluate_once
 
 MIN_FIELDS = 5
 
 
-def read_short_volume_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read raw ``CNMSshvol<YYYYMMDD>.txt`` files into (file_date, line_no, line).
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Mark headers and split every line into fields (see ``split_fields``).
 
-    The text source has no line index, so positions come from the line order inside each
-    whole-file read; each file is one row before the split, which keeps a day in one task.
+    The per-file header position is a one-row-per-file aggregate; adaptive execution
+    broadcasts it while it is small.
     """
-    raw = (spark.read.option("wholetext", "true")
-           .option("pathGlobFilter", "CNMSshvol*.txt")
-           .text(folder)
-           .select(F.regexp_extract(F.input_file_name(), r"CNMSshvol([0-9]{8})\.txt$", 1).alias("file_date"),
-                   F.col("value")))
-    lines = raw.select("file_date", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
-    # A final newline leaves an empty last piece that is not a line.
-    last = F.max("line_no").over(Window.partitionBy("file_date"))
-    return (lines.withColumn("_last", last)
-            .where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == "")))
-            .drop("_last"))
+    headers = lines.groupBy("file_date").agg(F.min("line_no").alias("_header_no"))
+    marked = (lines.join(headers, "file_date")
+              .withColumn("is_header", F.col("line_no") == F.col("_header_no"))
+              .drop("_header_no"))
+    return split_fields(marked)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Mark headers and split every other line into fields.
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add ``clean_line`` (one trailing carriage return removed) and ``fields`` (split on '|' with no quoting,
+    empty pieces kept).
 
-    Returns the input columns plus ``is_header``, ``clean_line`` (one trailing carriage
-    return removed) and ``fields`` (split on '|' with no quoting, empty pieces kept).
-    The per-file header position is a one-row-per-file aggregate; its size is bounded by
-    the number of calendar days covered, so it is broadcast to the lines.
     The split is evaluated once per line (``evaluate_once``): filters on the fields then
     run where the fields are made instead of being pushed, re-derived, into the scan.
     """
-    headers = lines.groupBy("file_date").agg(F.min("line_no").alias("_header_no"))
     clean = F.regexp_replace(F.col("line"), r"\r\z", "")
-    marked = (lines.join(F.broadcast(headers), "file_date")
-              .withColumn("is_header", F.col("line_no") == F.col("_header_no"))
-              .drop("_header_no"))
-    return evaluate_once(marked, clean_line=clean, fields=F.split(clean, r"\|", -1))
+    return evaluate_once(lines, clean_line=clean, fields=F.split(clean, r"\|", -1))
