@@ -125,12 +125,12 @@ def ticker_days(rows: DataFrame) -> DataFrame:
     """
     if "trade_day" not in rows.columns:
         rows = rows.withColumn("trade_day", strict_date(F.col("trading_date")))
-    best = F.min_by(F.struct("short_volume", "darkpool_volume", "dp_percentage"),
+    best = F.min_by(F.struct("short_volume", "darkpool_volume", "dp_percentage", "file_date"),
                     F.struct("file_date", "line_no"))
     return (rows.where(F.col("trade_day").isNotNull())
             .groupBy(norm_ticker(F.col("ticker")).alias("ticker"), "trade_day")
             .agg(best.alias("r"))
-            .select("ticker", "trade_day", "r.short_volume", "r.darkpool_volume", "r.dp_percentage"))
+            .select("ticker", "trade_day", "r.short_volume", "r.darkpool_volume", "r.dp_percentage", "r.file_date"))
 
 
 def exact(column: str) -> Column:
@@ -160,21 +160,47 @@ def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor:
     The comparison day_short * window_total * den >= window_short * day_total * num is
     done on exact decimals, so no floating-point rounding decides a borderline day.
     """
-    frac = Fraction(str(factor))
     w = Window.partitionBy("ticker").orderBy("trade_day").rowsBetween(-lookback, -1)
     s_sum = F.sum(exact("short_volume")).over(w)
     t_sum = F.sum(exact("darkpool_volume")).over(w)
     n = F.count(F.lit(1)).over(w)
+    windows = days.select("ticker", "trade_day", "short_volume", "darkpool_volume",
+                          s_sum.alias("w_short"), t_sum.alias("w_total"), n.cast("int").alias("window_rows"))
+    return spikes_of(windows, min_days, factor).select(
+        "ticker", "trade_day", "short_volume", "darkpool_volume", "day_share", "base_share",
+        (F.col("day_share") / F.col("base_share")).alias("ratio"), "window_rows")
+
+
+def spikes_of(windows: DataFrame, min_days: int = 5, factor: float = 1.5) -> DataFrame:
+    """The rows whose share is at least ``factor`` times that of ``w_short`` and ``w_total``, with both shares."""
+    frac = Fraction(str(factor))
     lhs = exact_product(F.col("short_volume"), frac.denominator, F.col("w_total"))
     rhs = exact_product(F.col("darkpool_volume"), frac.numerator, F.col("w_short"))
     base = F.col("w_short").cast("double") / F.col("w_total").cast("double")
     day = F.col("short_volume") / F.col("darkpool_volume")
-    return (days.select("ticker", "trade_day", "short_volume", "darkpool_volume",
-                        s_sum.alias("w_short"), t_sum.alias("w_total"), n.cast("int").alias("window_rows"))
-            .where((F.col("window_rows") >= min_days) & (F.col("w_short") > 0) & (F.col("w_total") > 0)
+    return (windows.where((F.col("window_rows") >= min_days) & (F.col("w_short") > 0) & (F.col("w_total") > 0)
                    & (F.col("darkpool_volume") > 0) & (F.col("short_volume") > 0) & (lhs >= rhs))
-            .select("ticker", "trade_day", "short_volume", "darkpool_volume",
-                    day.alias("day_share"), base.alias("base_share"), (day / base).alias("ratio"), "window_rows"))
+            .withColumn("day_share", day).withColumn("base_share", base))
+
+
+def spikes_as_known(asked: DataFrame, days: DataFrame, lookback: int = 20) -> DataFrame:
+    """The ``asked`` (ticker, trade_day, known_before) rows that are spikes by the files dated before ``known_before``.
+
+    Late corrections can add rows to a ticker's past, so each question has its own window.
+    A ticker's days are gathered into one array, which holds at most a row for each day.
+    """
+    row = F.struct("trade_day", "file_date", exact("short_volume").alias("s"), exact("darkpool_volume").alias("t"))
+    series = (days.join(asked.select("ticker").distinct(), "ticker", "left_semi")
+              .groupBy("ticker").agg(F.sort_array(F.collect_list(row)).alias("rows")))
+    known = F.filter("rows", lambda r: (r["trade_day"] < F.col("trade_day")) & (r["file_date"] < F.col("known_before")))
+    total = lambda field: F.aggregate("window", F.lit(0).cast("decimal(38,0)"),
+                                      lambda a, r: (a + r[field]).cast("decimal(38,0)"))
+    windows = (asked.join(series, "ticker").withColumn("known", known)
+               .withColumn("window", F.slice("known", F.greatest(F.size("known") - (lookback - 1), F.lit(1)), lookback))
+               .select("ticker", "trade_day", "known_before", total("s").alias("w_short"), total("t").alias("w_total"),
+                       F.size("window").alias("window_rows")))
+    own = days.select("ticker", "trade_day", "short_volume", "darkpool_volume")
+    return spikes_of(windows.join(own, ["ticker", "trade_day"])).select("ticker", "trade_day", "known_before")
 
 
 def moving_share(days: DataFrame, rows: int = 20) -> DataFrame:

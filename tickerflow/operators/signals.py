@@ -8,12 +8,14 @@ and cross joins, and spreads a heavily traded ticker over many join keys instead
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickerflow.functions.values import norm_ticker, strict_date, utc_day, utc_day_of_epoch_ms
-from tickerflow.operators.short_volume import exact
+from tickerflow.operators.short_volume import exact, spikes_as_known
 
 SHELF_FORMS = ["S-1", "S-3", "F-3"]
 TAKEDOWN_FORM = "424B5"
@@ -29,6 +31,11 @@ def _days_forward(day: str, first: int, last: int) -> F.Column:
     return F.sequence(F.date_add(F.col(day), first), F.date_add(F.col(day), last))
 
 
+def file_name_day(day: str) -> F.Column:
+    """A date as the daily files are named after it."""
+    return F.date_format(day, "yyyyMMdd")
+
+
 def keyed_filings(records: DataFrame) -> DataFrame:
     """Filing records with a usable join key ``ticker`` and their ``filing_day``."""
     return (records.withColumn("ticker", norm_ticker(F.col("ticker")))
@@ -36,19 +43,25 @@ def keyed_filings(records: DataFrame) -> DataFrame:
             .withColumn("filing_day", utc_day(F.col("first_poll_ts"))))
 
 
-def with_short_volume(filings: DataFrame, days: DataFrame, tolerance_days: int = 7) -> DataFrame:
+def with_short_volume(filings: DataFrame, days: DataFrame, tolerance_days: int = 7,
+                      only_known: bool = False) -> DataFrame:
     """Each keyed filing with the ticker's latest trading day strictly before the filing
     day and at most ``tolerance_days`` before it (left as-of join; no look-ahead).
 
     Every filing is expanded into its candidate days, left-joined to the volume on
     (ticker, day) and folded back per filing, so the filings are read once and a filing
-    with no volume in the window keeps its row with nulls.
+    with no volume in the window keeps its row with nulls.  ``only_known`` leaves out
+    volume whose file came on the filing day or later.
     """
     cand = filings.select("raw_link", "form_type", "ticker", "filing_day",
                           F.explode(_days_back("filing_day", 1, tolerance_days)).alias("trade_day"))
     vol = days.select("ticker", "trade_day", F.struct("trade_day", "short_volume", "darkpool_volume",
-                                                      "dp_percentage").alias("v"))
-    best = (cand.join(vol, ["ticker", "trade_day"], "left")
+                                                      "dp_percentage").alias("v"),
+                      *(["file_date"] if only_known else []))
+    joined = cand.join(vol, ["ticker", "trade_day"], "left")
+    if only_known:
+        joined = joined.withColumn("v", F.when(F.col("file_date") < file_name_day("filing_day"), F.col("v")))
+    best = (joined
             .groupBy("raw_link", "form_type", "ticker", "filing_day")
             .agg(F.max_by(F.col("v"), F.col("v.trade_day")).alias("m")))
     return best.select("raw_link", "form_type", "ticker", "filing_day", F.col("m.trade_day").alias("trade_day"),
@@ -112,11 +125,12 @@ def trailing_net(filings: DataFrame, flow: DataFrame, days: int = 30) -> DataFra
             .groupBy("raw_link").agg(F.sum("net").alias("insider_net_30d")))
 
 
-def risk_flags(context: DataFrame, spikes: DataFrame, shelves: DataFrame, trailing: DataFrame) -> DataFrame:
+def risk_flags(context: DataFrame, spikes: DataFrame, shelves: DataFrame, trailing: DataFrame,
+               spike_key: Sequence[str] = ("ticker", "trade_day")) -> DataFrame:
     """One row per filing with short-volume context and the three flags."""
-    spike_keys = spikes.select("ticker", "trade_day", F.lit(True).alias("_spike"))
+    spike_keys = spikes.select(*spike_key, F.lit(True).alias("_spike"))
     shelf_keys = shelves.where(F.col("shelf_link").isNotNull()).select("raw_link", F.lit(True).alias("_shelf"))
-    joined = (context.join(spike_keys, ["ticker", "trade_day"], "left")
+    joined = (context.join(spike_keys, list(spike_key), "left")
               .join(shelf_keys, "raw_link", "left")
               .join(trailing, "raw_link", "left"))
     short_spike = F.col("trade_day").isNotNull() & F.coalesce(F.col("_spike"), F.lit(False))
@@ -289,3 +303,34 @@ def selling_clusters(transactions: DataFrame, gap_days: int = 7, min_insiders: i
                 .where(F.col("n_insiders") >= min_insiders))
     return periods.join(insiders, ["ticker", "first_day"]).select(
         "ticker", "first_day", "last_day", "n_insiders", "n_sales", "shares_sold")
+
+
+def risk_as_known(filings: DataFrame, records: DataFrame, days: DataFrame) -> DataFrame:
+    """Risk rows of ``filings`` by what had landed when each was first seen.
+
+    Counted are the ``records`` first seen by then and the daily files dated before the
+    filing day.  Both conditions look at the data's own times, so it makes no difference
+    what else is in the tables already.
+    """
+    new = keyed_filings(filings)
+    context = with_short_volume(new, days, only_known=True)
+    asked = (context.where(F.col("trade_day").isNotNull())
+             .select("ticker", "trade_day", file_name_day("filing_day").alias("known_before")).distinct())
+    spikes = (context.select("raw_link", "ticker", "trade_day", file_name_day("filing_day").alias("known_before"))
+              .join(spikes_as_known(asked, days), ["ticker", "trade_day", "known_before"]).select("raw_link"))
+    # A shelf counts from the day after it was filed, so it was known by then.
+    tickers = new.select("ticker").distinct()
+    known = keyed_filings(records).join(tickers, "ticker", "left_semi")
+    shelves = shelf_offerings(known)
+    shares = lambda kind: F.sum(F.when(F.col("transaction_type") == kind, F.col("shares_traded")).otherwise(0.0))
+    flow = (keyed_trades(known.where(F.col("form_type") == "4"))
+            .groupBy("ticker", "tx_day", F.col("first_poll_ts").alias("known_at"))
+            .agg(shares("Buy").alias("bought"), shares("Sell").alias("sold")))
+    moments = new.select("ticker", "first_poll_ts", "filing_day").distinct()
+    trailing = (moments.withColumn("tx_day", F.explode(_days_back("filing_day", 1, 30)))
+                .join(flow, ["ticker", "tx_day"]).where(F.col("known_at") <= F.col("first_poll_ts"))
+                .groupBy("ticker", "first_poll_ts", "tx_day")
+                .agg((F.sum("bought") - F.sum("sold")).alias("net"))
+                .groupBy("ticker", "first_poll_ts").agg(F.sum("net").alias("insider_net_30d")))
+    by_link = new.select("raw_link", "ticker", "first_poll_ts").join(trailing, ["ticker", "first_poll_ts"])
+    return risk_flags(context, spikes, shelves, by_link.select("raw_link", "insider_net_30d"), spike_key=["raw_link"])
