@@ -46,3 +46,32 @@ def test_missing_end_tags_hide_no_text():
                   "<svg><path d='M0 0'>", "<button>", "<head><title>T</title></head><svg><text>no</text></svg>"):
         for end in ("", "<svg><text>no</text></svg><button>no</button>"):
             assert hc.main_text(start + body + end) == hc.plain_text(start + body + end) == "Some words of the article."
+
+
+def test_names_of_wrappers_hide_no_article(rows):
+    text = "<h1>The title</h1><p>Some words of the article and some more.</p>"
+    menu = "<nav><a href=x>Home page</a></nav>"
+    wrapped = {"<form id=aspnetForm>{}</form>": 2, '<div class="content no-sidebar">{}</div>': 2,
+               '<div id="main-with-sidebar">{}</div>': 2, '<div class="sidebar layout">{}</div>': 2,
+               '<article><section class="discussion">{}</section></article>': 1,
+               '<article><div class="legal">{}</div></article>': 1,
+               '<article><table class="side-by-side"><tr><td>{}</table></article>': 1}
+    learned = hc.fit_weights(rows("page_id long, html string", *[(i, page()) for i in range(20)]))
+    for weights in (hc.ContentWeights(), learned):
+        for wrapper, ways in wrapped.items():
+            for inner in (f"<article>{text}</article>", text)[2 - ways:]:
+                found = hc.main_text(menu + wrapper.format(inner), weights)
+                assert found == "The title\nSome words of the article and some more.", wrapper
+        comment = "<div id=comments><article class=comment><p>I do not agree.</p></article></div>"
+        assert hc.main_text(f"<article>{text}{comment}</article>{comment}", weights).endswith("some more.")
+
+
+def test_quotes_outside_values_are_text():
+    assert hc.main_text("<p class=it's>Hello I don't know</p><p>Second</p>") == "Hello I don't know\nSecond"
+    assert hc.main_text("<p title='a > b' class=\"x>y\">Text</p>") == "Text"
+
+
+def test_empty_table_and_long_page(rows):
+    pages = rows("page_id long, html string")
+    assert hc.extract_main_text(pages, hc.fit_weights(pages)).count() == 0
+    assert len(hc.main_text("<article>" + "<p class='a'>one more line</p>" * 40_000)) == 40_000 * 14 - 1

@@ -71,3 +71,9 @@ def test_fit_on_a_sample(rows):
     model = tx.fit(rows("doc_id long, text string, toxic int", *texts), max_rows=500)
     found = tx.score_texts(rows("text string, toxic int", *[t[1:] for t in texts]), model).collect()
     assert sum(r["predicted"] == r["toxic"] for r in found) > 850
+
+
+def test_long_texts_are_scanned_once():
+    # Every candidate starts lower than the one before it, which once made the scan quadratic.
+    marks = [(3 * i, 1.0 - i * 1e-7) for i in range(300_000)]
+    assert len(tx.segments(marks, 0.6)) == len(marks)

@@ -1,5 +1,8 @@
 """Derived records and their serialized form. All responses are made up for the test."""
 
+import gzip
+import zlib
+
 from tickerflow.llm import warc_derivatives as wd
 
 SCHEMA = "record_id string, target_uri string, date string, headers map<string,string>, block binary, content string"
@@ -32,3 +35,23 @@ def test_records(rows):
 
 def test_empty_table(rows):
     assert wd.build_derivatives(rows(SCHEMA)).count() == 0
+
+
+def test_packed_bodies_give_the_same_text():
+    page = b"<title>T</title><p>Some text</p>" * 50
+    chunks = lambda b: b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in (b[:30], b[30:])) + b"0\r\n\r\n"
+    zipped = gzip.compress(page)
+    plain = [r["content"] for r in wd.derive("r", "u", "d", {}, b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + page)]
+    for head, body in ((b"Content-Encoding: gzip", zipped), (b"Transfer-Encoding: chunked", chunks(page)),
+                       (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks(zipped)),
+                       (b"Content-Encoding: deflate", zlib.compress(page)), (b"Content-Encoding: gzip", page),
+                       (b"Transfer-Encoding: chunked", page)):
+        found = list(wd.derive("r", "u", "d", {}, b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body))
+        assert found[1]["content"] == plain[1]
+    image = list(wd.derive("r", "u", "d", {}, b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG<p>x"))
+    assert [r["record_type"] for r in image] == ["metadata"]
+
+
+def test_long_pages_with_open_tags():
+    for piece in ("<title>", "<title ", "<a ", "<a x=", "<a>"):
+        assert len(list(wd.derive("r", "u", "d", {}, (piece * 100_000).encode()))) == 2

@@ -3,8 +3,13 @@
 A page becomes a sequence of text runs and tags.  Every word scores by where it stands
 (the kind of section around it, its block element, inside a link or not), and every tag
 costs a little.  One linear scan finds the contiguous region with the highest total; its
-text blocks are the main text.  Sections that name themselves as something else, such as
-menus, adverts or reader comments, add only the cost of their tags and are left out.
+text blocks are the main text.
+
+What a section is called, such as menu, advert or comments, adds to the score of its
+words.  If they then score below 0, they count only the cost of their tags and are left
+out.  Names that often stand for the layout around an article (a form, a sidebar) mean
+little there: ``<article>`` and ``<main>`` start afresh inside them, and they are passed
+over where a page would have no text otherwise.
 
 The weights are log-odds learned from labelled pages: pages whose markup names one
 article, which says for every word whether it is content.  Places that no labelled page
@@ -20,7 +25,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 import pyarrow as pa
@@ -33,17 +38,19 @@ from tickerflow.llm.sampling import sample_by_hash
 ship_by_value()
 
 MAX_LABELLED = 5_000
-MARKUP = re.compile(
+#: A quote opens a value only right after '='; elsewhere, as in <p class=it's>, it is a character like others.
+ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*"""
+MARKUP = re.compile((
     r"<!--.*?(?:-->|\Z)"
     # without an end tag, these hide the rest of the page
-    r"|<(script|style|noscript|template|iframe|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|iframe|textarea)\bATTRIBUTES>.*?(?:</\1\s*>|\Z)"
     # without an end tag of their own, these hide nothing
-    r"|<(svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>(?:(?!<\2\b).)*?</\2\s*>"
+    r"|<(svg|select|button)\bATTRIBUTES(?<!/)>(?:(?!<\2\b).)*?</\2\s*>"
     # the head ends with its last element, whether </head> follows or not
-    r"|<head\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:\s++|<!--.*?-->|<(?:meta|link|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r"|<(title|script|style|noscript|template)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</\3\s*>)*+"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+    r"|<head\bATTRIBUTES>(?:\s++|<!--.*?-->|<(?:meta|link|base)\bATTRIBUTES>"
+    r"|<(title|script|style|noscript|template)\bATTRIBUTES>.*?</\3\s*>)*+"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(ATTRIBUTES)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)").replace("ATTRIBUTES", ATTRIBUTES), re.DOTALL | re.IGNORECASE)
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split())
@@ -51,20 +58,26 @@ SECTIONS = frozenset("""article aside blockquote details dialog div dl figure fo
     section table ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Section kinds by tag, then by words in the class, id or role.
-KIND_BY_TAG = {"nav": "menu", "menu": "menu", "footer": "footer", "header": "header", "aside": "sidebar",
+KIND_BY_TAG = {"nav": "menu", "menu": "menu", "footer": "footer", "header": "header", "aside": "aside",
                "form": "form", "dialog": "notice"}
 KIND_BY_NAME = (
     ("advert", r"ads?|advert\w*|sponsor\w*|promo\w*|banner"),
-    ("comments", r"comments?|replies|reply|disqus|respond|discussion"),
-    ("sidebar", r"sidebar|side|aside|related|widget|recommend\w*|complementary"),
+    ("comments", r"comments?|replies|disqus"),
     ("menu", r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|toc"),
-    ("notice", r"cookies?|consent|notice|alert|popup|modal|gdpr|newsletter|subscribe|paywall"),
-    ("footer", r"footer|copyright|contentinfo|legal"),
+    ("notice", r"cookies?|consent|notice|popup|modal|gdpr|newsletter|subscribe|paywall"),
+    ("share", r"share|sharing|social"),
+    ("footer", r"footer|contentinfo"),
+    ("sidebar", r"sidebar|related|widget|recommend\w*|complementary"),
     ("header", r"header|masthead|topbar"),
     ("form", r"form|search|login|signup"),
-    ("share", r"share|sharing|social"),
+    ("vague", r"discussion|respond|reply|side|aside|alert|copyright|legal"),
 )
-_NAMES = re.compile("|".join(f"(?P<{k}>(?<![a-z0-9])(?:{p})(?![a-z0-9]))" for k, p in KIND_BY_NAME), re.IGNORECASE)
+#: What a kind adds to the score of a word, where no labelled page has told.
+KIND_WEIGHT = {"sidebar": -2.0, "header": -2.0, "form": -2.0, "vague": -0.5}
+OTHER_KINDS = -4.0
+#: Kinds that may also be the name of the layout around an article.
+LAYOUT = frozenset(["sidebar", "header", "form", "vague"])
+_NAMES = re.compile("|".join(f"(?P<{k}>(?<![a-z0-9])(?<!no-)(?<!with-)(?<!without-)(?<!has-)(?:{p})(?![a-z0-9]))" for k, p in KIND_BY_NAME), re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -85,10 +98,15 @@ class ContentWeights:
     tag: float = -0.1
 
     def of(self, place: tuple[str, str, bool]) -> float:
-        if place[0]:
-            return 0.0
         known = self.words.get(place)
-        return known if known is not None else -0.5 if place[2] else 1.0
+        if known is not None:
+            return known
+        kind, _, link = place
+        return (-0.5 if link else 1.0) + (KIND_WEIGHT.get(kind, OTHER_KINDS) if kind else 0.0)
+
+    def leaves_out(self, place: tuple[str, str, bool]) -> bool:
+        """Whether the words of a named section are no content."""
+        return place[0] != "" and self.of(place) < 0
 
 
 def section_kind(tag: str, attributes: str, inside_article: bool) -> str:
@@ -116,7 +134,7 @@ def runs(page: str) -> Iterator[Run]:
             text = html.unescape(page[at:upto])
             if words := text.split():
                 kind = open_sections[-1][1] if open_sections else ""
-                yield Run(words, (kind, element, links > 0), block, tags, articles > 0 and not kind,
+                yield Run(words, (kind, element, links > 0), block, tags, articles > 0 and kind in ("", "vague"),
                           not ends_in_space and not text[0].isspace())
                 tags, ends_in_space = 0, text[-1].isspace()
             elif text:
@@ -140,7 +158,10 @@ def runs(page: str) -> Iterator[Run]:
         if tag in SECTIONS and not m[6].endswith("/"):
             if not m[4]:
                 outer = open_sections[-1][1] if open_sections else ""
-                open_sections.append((tag, outer or section_kind(tag, m[6], articles > 0)))
+                if tag in ("article", "main") and outer in LAYOUT:
+                    outer = ""
+                own = section_kind(tag, m[6], articles > 0) if not outer or outer in LAYOUT else ""
+                open_sections.append((tag, own or outer))
                 articles += tag == "article"
             elif any(t == tag for t, _ in open_sections):
                 while True:
@@ -167,13 +188,15 @@ def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
     return region
 
 
-def main_text(page: str | None, weights: ContentWeights = ContentWeights()) -> str:
-    every = list(runs(page or ""))
-    first, last = best_region([(r.tags * weights.tag, len(r.words) * weights.of(r.place)) for r in every])
+def region_text(every: list[Run], weights: ContentWeights) -> str:
+    """The text of the best region, without the sections that are no content."""
+    left_out = [weights.leaves_out(r.place) for r in every]
+    first, last = best_region([(r.tags * weights.tag, 0.0 if out else len(r.words) * weights.of(r.place))
+                               for r, out in zip(every, left_out)])
     lines: list[str] = []
     block = None
-    for r in every[first:last + 1]:
-        if r.place[0]:
+    for r, out in zip(every[first:last + 1], left_out[first:last + 1]):
+        if out:
             continue
         text = " ".join(r.words)
         if r.block != block:
@@ -184,6 +207,12 @@ def main_text(page: str | None, weights: ContentWeights = ContentWeights()) -> s
     return "\n".join(lines)
 
 
+def main_text(page: str | None, weights: ContentWeights = ContentWeights()) -> str:
+    every = list(runs(page or ""))
+    return region_text(every, weights) or region_text(
+        [replace(r, place=("", *r.place[1:])) if r.place[0] in LAYOUT else r for r in every], weights)
+
+
 def plain_text(page: str | None) -> str:
     """All visible text of a page, one line per block."""
     lines: list[str] = []

@@ -128,9 +128,17 @@ def candidates(text: str, reach: int = 40) -> Iterator[tuple[int, int]]:
 def novel_spans(text: str, known: list[tuple[int, int, int]], meter: NoveltyMeter, min_novelty: float = 0.7,
                 reach: int = 40, around: int = 400) -> list[tuple[int, int, int]]:
     """Candidates near a context word that no pattern covers and that hardly compress."""
-    found, done = [], 0
+    taken: list[list[int]] = []  # what the patterns cover, in order and without overlaps
+    for s, _, e in known:
+        if taken and s <= taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], e)
+        else:
+            taken.append([s, e])
+    found, done, at = [], 0, 0
     for start, end in candidates(text, reach):
-        if start < done or any(s < end and start < e for s, _, e in known):
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if start < done or at < len(taken) and taken[at][0] < end:
             continue
         if meter.per_byte(text[max(0, start - around):start], text[start:end], text[end:end + around]) >= min_novelty:
             found.append((start, 3, end))

@@ -75,9 +75,11 @@ def segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, in
 
     ``scores`` has the position and score of each positive token; every token between two
     of them costs ``cost``.  A list of disjoint candidates is kept, each with the running
-    total before it and after it; a new one absorbs the candidates that it improves.
+    total before it and after it; a new one absorbs the candidates that it improves.  Each
+    also knows the nearest one before it with a smaller total before it, so the search for
+    that one skips all between and the scan is linear.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in scores:
         before = total - cost * (at - last - 1)
@@ -86,14 +88,14 @@ def segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, in
         k = len(found) - 1
         while k >= 0:
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            first, low = found[k][0], found[k][2]
+            first, low, smaller = found[k][0], found[k][2], found[k][4]
             del found[k:]
-            k -= 1
-        found.append((first, at, low, total))
-    return [(first, end, high - low) for first, end, low, high in found]
+            k = smaller
+        found.append((first, at, low, total, k))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 def passages(marked: list[tuple[int, float]], n_words: int, model: ToxicityModel) -> list[tuple[int, int, float]]:
