@@ -1,5 +1,6 @@
 """Aligned tokens against byte offsets that are counted token by token. All texts are made up for the test."""
 
+import hashlib
 import os
 from collections import Counter
 
@@ -66,6 +67,8 @@ def test_matches_counted_bytes(rows, files):
         assert r["n_groups"] == r["n_links"] == len(links)
         assert r["n_best"] == sum(counts[p] == highest[p[1]] for p in links)
         assert r["count_sum"] == sum(counts[p] for p in links)
+    digests = {r["doc_id"]: r["groups"] for r in align(table, TokenizerPair.from_files(*files), digest=True).collect()}
+    assert digests == {i: r["groups"] and hashlib.sha256(r["groups"].encode()).hexdigest() for i, r in got.items()}
     assert [i for i, g in expected.items() if not g] == [5, 17, 18]
 
 

@@ -146,8 +146,7 @@ def tokenizer_links(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     pair = token_alignment.TokenizerPair.from_files(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), pair)
-    groups_sha256 = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    stored = stage(spark, aligned.withColumn("groups_sha256", groups_sha256).drop("groups"), "token_links")
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), pair, digest=True)
+    stored = stage(spark, aligned.withColumnRenamed("groups", "groups_sha256"), "token_links")
     return token_alignment.rate_links(stored, token_alignment.link_counts(stored)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -21,6 +21,7 @@ and ``groups`` are empty.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -197,16 +198,22 @@ class TokenizerPair:
         return Aligned(sum(n_a), sum(n_b), "".join(groups)[:-1], b"".join(a_ids), b"".join(b_ids))
 
 
-def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", text: str = "text",
+          digest: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the counts ``n_a``, ``n_b`` and ``n_groups``, and the alignment.
 
     ``groups`` is ``a1,a2|b1;a3|b2,b3``: the ids of A and of B in each group.  ``a_ids``
     and ``b_ids`` hold the linked tokens, one pair per group.
+
+    The text of ``groups`` is several times as long as the document.  With ``digest`` the
+    column has its SHA-256 instead ('' without tokens), so that the text stays in the task.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def batch(ids: pa.Array, found: list[Aligned]) -> pa.RecordBatch:
         n_a, n_b, groups, *links = zip(*found)
+        if digest:
+            groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
         lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)], dtype=np.int32) // 4,
                                           np.frombuffer(b"".join(c), np.int32)) for c in links]
         return pa.RecordBatch.from_arrays(
