@@ -35,6 +35,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickerflow._shipping import ship_by_value
@@ -45,7 +46,7 @@ SPACE = "▁"
 #: A space between two words; what it leaves on either side is aligned on its own.
 WORD_BORDER = re.compile(r"(?<=\S)\x20(?=[^\s\u180e])")
 #: Words that are remembered; words that keep coming back stay when the others go.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 #: Characters that are aligned together, unless one text has more.
 CHARS_AT_ONCE = 1 << 17
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, a_ids array<int>, b_ids array<int>"
@@ -265,14 +266,15 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     np.maximum.at(highest, known[:, 1], known[:, 2])
     shared = aligned.sparkSession.sparkContext.broadcast((pairs, known[:, 2], known[:, 2] == highest[known[:, 1]]))
 
-    @F.arrow_udf("struct<n_links:long,n_best:long,count_sum:long>")
-    def rated(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        a, b = (c.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in (a_ids, b_ids))
-        sizes = a_ids.value_lengths().fill_null(0).to_numpy()
-        place, borders = np.searchsorted(pairs, a << 32 | b), np.append(0, np.cumsum(sizes))
-        sums = [np.append(0, np.cumsum(v[place]))[borders] for v in (best.astype(np.int64), n)]
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (sizes, *map(np.diff, sums))],
-                                          ["n_links", "n_best", "count_sum"])
-
-    return aligned.withColumn("_rated", rated("a_ids", "b_ids")).select("*", "_rated.*").drop("_rated")
+        for b in batches:
+            a, other = (b.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a_ids", "b_ids"))
+            sizes = b.column("a_ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            place, borders = np.searchsorted(pairs, a << 32 | other), np.append(0, np.cumsum(sizes))
+            sums = [np.diff(np.append(0, np.cumsum(v[place]))[borders]) for v in (best.astype(np.int64), n)]
+            yield pa.RecordBatch.from_arrays([*b.columns, *(pa.array(c, pa.int64()) for c in (sizes, *sums))],
+                                             [*b.schema.names, "n_links", "n_best", "count_sum"])
+
+    schema = StructType(aligned.schema.fields + [StructField(c, LongType()) for c in ("n_links", "n_best", "count_sum")])
+    return aligned.mapInArrow(rated, schema)
