@@ -16,7 +16,7 @@ from tickerflow.functions.html import finish_text, strip_markup_loosely, strip_t
 from tickerflow.functions.values import evaluate_once, strict_decimal, utc_day
 from tickerflow.functions.xml import is_one_document, without_prefixes
 from tickerflow.operators.incremental import first_seen
-from tickerflow.sources.submissions import (company_name, distinct_submissions, header_ticker,
+from tickerflow.sources.submissions import (company_name, distinct_submissions, header_cik, header_ticker,
                                             primary_document, strip_space, submission_link_of, xml_block)
 
 # Forms watched on the feed, in the order they are polled within one cycle; the order
@@ -29,7 +29,7 @@ RECORD_COLUMNS = ["raw_link", "filing_title", "form_type", "first_poll_ts", "tic
                   "shares_traded", "transaction_type", "raw_text"]
 
 FORM4_SCHEMA = (
-    "issuer struct<issuerTradingSymbol: array<string>>, "
+    "issuer struct<issuerTradingSymbol: array<string>, issuerCik: array<string>>, "
     "reportingOwner array<struct<reportingOwnerId: array<struct<rptOwnerCik: array<string>>>>>, "
     "nonDerivativeTable struct<nonDerivativeTransaction: array<struct<"
     "transactionDate: struct<value: array<string>>, "
@@ -147,8 +147,9 @@ def resolve_filings(filings: DataFrame, submissions: DataFrame) -> DataFrame:
 
     ``reason`` is null for accepted filings.  Record columns follow the route: insider
     fields for form 4, ``raw_text`` for the other forms, nulls for the other shape.
-    Also carries ``company_name``, ``has_document``, ``doc_type``, ``body`` and
-    ``text_chars`` (length before the cut) for the text jobs.
+    Also carries ``company_name``, ``has_document``, ``doc_type``, ``body``, ``full_text``
+    (before the cut) and ``text_chars`` (its length) for the text jobs, and ``cik``, the
+    issuer's registration number without leading zeros.
     """
     joined = attach_submissions(filings, submissions)
     parsed = clean_text_columns(parse_ownership(joined))
@@ -170,10 +171,18 @@ def resolve_filings(filings: DataFrame, submissions: DataFrame) -> DataFrame:
         F.when(is_text, F.col("_doc.has_document")).alias("has_document"),
         F.col("_doc.doc_type").alias("doc_type"),
         F.col("_doc.body").alias("body"),
+        F.when(is_text, F.col("_full_text")).alias("full_text"),
         F.when(is_text, F.char_length("_full_text")).alias("text_chars"),
+        registration_number(F.when(accepted4, strip_space(F.get(F.col("_own.issuer.issuerCik"), 0)))
+                            .when(is_text, header_cik(F.col("content")))).alias("cik"),
     )
 
 
+def registration_number(digits) -> F.Column:
+    """ASCII digits without leading zeros; null for anything else and for zero."""
+    return F.when(digits.rlike(r"\A0*+[1-9][0-9]*+\z"), F.ltrim(digits, F.lit("0")))
+
+
 def records_of(resolved: DataFrame) -> DataFrame:
     """Accepted filings in the record shape."""
     return resolved.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)

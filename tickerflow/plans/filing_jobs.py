@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.values import strict_date, utc_day
 from tickerflow.operators import filings as ops
 from tickerflow.operators.incremental import append_new, exclude_seen
-from tickerflow.plans.staging import write_partitioned
+from tickerflow.plans.staging import stage, write_partitioned
 from tickerflow.session import fresh_path
 from tickerflow.sources.filing_feed import entry_dropped, entry_without_href, feed_entries as parse_feed_entries
 from tickerflow.sources.filing_feed import parse_snapshots
@@ -63,12 +62,9 @@ def filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     matching = ops.form_test(parse_feed_entries(snapshots))
     first = ops.first_seen_filings(matching)
     resolved = ops.resolve_filings(first, read_table(spark, data_dir, "submissions"))
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(ops.with_filing_day(ops.records_of(resolved)), f"{out}/records", "filing_day")
-        ops.rejected_of(resolved).write.parquet(f"{out}/rejected")
-    finally:
-        resolved.unpersist()
+    resolved = stage(spark, resolved.select(*ops.RECORD_COLUMNS, "poll_form", "reason"), "filing_outcomes")
+    write_partitioned(ops.with_filing_day(ops.records_of(resolved)), f"{out}/records", "filing_day")
+    ops.rejected_of(resolved).write.parquet(f"{out}/rejected")
     ops.ingest_counts(snapshots, matching, first).write.parquet(f"{out}/ingest_counts")
     stored = spark.read.schema(_records_schema()).parquet(f"{out}/records")
     return stored.select(*ops.RECORD_COLUMNS)
@@ -98,7 +94,7 @@ def transactions_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.all_transactions(first_seen_filings(spark, data_dir), read_table(spark, data_dir, "submissions"))
 
 
-def _text_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_seen_filings(spark, data_dir).where(F.col("poll_form") != ops.INSIDER_FORM)
     return ops.resolve_filings(first, read_table(spark, data_dir, "submissions")).where(F.col("reason").isNull())
 
@@ -125,12 +121,12 @@ def primary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readable text (at most 30,000 characters) of each text-form filing."""
-    return _text_filings(spark, data_dir).select("raw_link", "filing_title", "form_type", "ticker", "raw_text")
+    return text_filings(spark, data_dir).select("raw_link", "filing_title", "form_type", "ticker", "raw_text")
 
 
 def filing_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text form: filings cleaned, empty ones, cut ones and the length spread."""
-    texts = _text_filings(spark, data_dir).withColumn("_len", F.char_length("raw_text"))
+    texts = text_filings(spark, data_dir).withColumn("_len", F.char_length("raw_text"))
     return (texts.groupBy("form_type")
             .agg(F.count(F.lit(1)).alias("n_filings"),
                  F.count(F.when(F.col("raw_text") == "", 1)).alias("n_empty"),
@@ -141,7 +137,7 @@ def filing_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_term_matches(spark: SparkSession, data_dir: str, terms: Sequence[str] = tuple(RISK_TERMS)) -> DataFrame:
     """Text filings mentioning risk terms, with a count per term."""
-    return ops.term_matches(_text_filings(spark, data_dir), list(terms))
+    return ops.term_matches(text_filings(spark, data_dir), list(terms))
 
 
 def rejected_filings(spark: SparkSession, data_dir: str) -> DataFrame:

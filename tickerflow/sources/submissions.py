@@ -28,6 +28,7 @@ XML_BLOCK = r"(?s)<XML>(.*?)</XML>"
 _WS = r"[\s\x1c-\x1f]"
 COMPANY_NAME = r"(?sU)COMPANY CONFORMED NAME:" + _WS + r"+(.*?)" + _WS + r"+CENTRAL INDEX KEY:"
 TRADING_SYMBOL = r"(?U)TRADING SYMBOL:" + _WS + r"+([A-Za-z]+)"
+HEADER_CIK = r"(?U)CENTRAL INDEX KEY:" + _WS + r"+([0-9]+)"
 PRIMARY_DOCUMENT = r"(?isU)<DOCUMENT>" + _WS + r"*<TYPE>([^\n]+).*?<TEXT>(.*?)</TEXT>"
 
 
@@ -51,6 +52,11 @@ def header_ticker(content) -> F.Column:
     return F.when(sym != "", F.upper(sym)).otherwise(F.lit("UNKNOWN"))
 
 
+def header_cik(content) -> F.Column:
+    """Digits after the first 'CENTRAL INDEX KEY:' that has some; empty without them."""
+    return F.regexp_extract(content, HEADER_CIK, 1)
+
+
 def primary_document(content) -> F.Column:
     """Struct (has_document, doc_type, body) of the first document of a submission."""
     found = content.rlike(PRIMARY_DOCUMENT)
