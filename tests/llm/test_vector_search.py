@@ -60,3 +60,24 @@ def test_queries_with_short_lists_search_all(rows):
     index = VectorIndex(np.eye(2), corners, 1, np.arange(20), x)
     found = nearest(table, table.where("vec_id = 0"), index=index).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == ((x - x[0]) ** 2).sum(1).argsort()[1:11].tolist()
+
+
+def test_large_tables_get_more_lists(rows):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((60, 16))[rng.integers(0, 60, 6000)] * 4 + rng.standard_normal((6000, 16))
+    x[1000:1300] = x[0]
+    table = rows("vec_id long, embedding array<double>", *enumerate(x.tolist()))
+    shares = []
+    for list_rows in (16_384, 20):
+        index = fit_index(usable_vectors(table), list_rows=list_rows)
+        shares.append((len(index.lists), index.n_probes / len(index.lists)))
+        found = {}
+        for r in nearest(table, table.where("vec_id % 60 = 0"), index=index).collect():
+            found.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+        hits = 0
+        for q in range(0, 6000, 60):
+            distances = np.sqrt(((x - x[q]) ** 2).sum(1))
+            distances[q] = np.inf
+            hits += sum(score <= np.sort(distances)[9] + 1e-9 for score in found[q].values())
+        assert hits >= 0.95 * 1000
+    assert shares[1][0] > 5 * shares[0][0] and shares[1][1] < shares[0][1]

@@ -1,8 +1,11 @@
 """Approximate nearest neighbours by an adaptive dimension scan.
 
 Index.  Vectors are turned by one random rotation, which keeps distances and spreads them
-evenly over the dimensions, and filed under the nearest of a few hundred centroids.  A
-list is stored in parts of about ``PART_ROWS`` vectors.
+evenly over the dimensions, and filed under the nearest of a few hundred centroids.  In a
+table too large for that many lists, each list is cut again by what is left of a vector
+after its centroid, so lists keep about ``LIST_ROWS`` vectors up to a billion vectors.  A list is
+stored in parts of about ``PART_ROWS`` vectors, and a list that many alike vectors make long is
+searched by several tasks.
 
 Search.  A query probes its nearest lists.  Inside a part, distances grow by blocks of
 columns.  After each block a hypothesis test compares a candidate's partial distance,
@@ -24,7 +27,7 @@ no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,8 @@ ship_by_value()
 SAMPLE_ROWS = 16_000
 MIN_SAMPLE_ROWS = 500
 PART_ROWS = 2_048
+PARTS_TOGETHER = 8
+LIST_ROWS = PARTS_TOGETHER * PART_ROWS
 QUERY_ROWS = 256
 COLUMN_BLOCK = 16
 #: How far beyond the bound a partial distance must lie; 2.1 gives up about one true neighbour in a thousand.
@@ -54,6 +59,20 @@ class VectorIndex:
     n_probes: int
     sample_ids: np.ndarray
     sample: np.ndarray
+    offsets: np.ndarray | None = None  # centroids of the second cut, relative to those of the first
+
+    @property
+    def lists(self) -> np.ndarray:
+        """The centre of every list."""
+        if self.offsets is None:
+            return self.centroids
+        return (self.centroids[:, None] + self.offsets).reshape(-1, self.centroids.shape[1])
+
+    def list_of(self, turned: np.ndarray) -> np.ndarray:
+        first = _squares(turned, self.centroids).argmin(1)
+        if self.offsets is None:
+            return first
+        return first * len(self.offsets) + _squares(turned - self.centroids[first], self.offsets).argmin(1)
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -70,9 +89,23 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
-def fit_index(rows: DataFrame, k: int = 10, recall: float = 0.98, seed: int = 7) -> VectorIndex | None:
+def _centres(points: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """``n`` centroids by k-means."""
+    centroids = points[rng.choice(len(points), n, replace=False)]
+    for _ in range(8):
+        near = _squares(points, centroids).argmin(1)
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, near, points)
+        size = np.bincount(near, minlength=n)
+        centroids = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centroids)
+    return centroids
+
+
+def fit_index(rows: DataFrame, k: int = 10, recall: float = 0.98, seed: int = 7,
+              list_rows: int = LIST_ROWS) -> VectorIndex | None:
     """Fit rotation, centroids and probe count on a bounded sample of ``usable_vectors``."""
-    size = min(SAMPLE_ROWS, max(MIN_SAMPLE_ROWS, rows.count() // 4))
+    n_rows = rows.count()
+    size = min(SAMPLE_ROWS, max(MIN_SAMPLE_ROWS, n_rows // 4))
     taken = sample_by_hash(rows, "vec_id", size).collect()
     if not taken:
         return None
@@ -80,23 +113,23 @@ def fit_index(rows: DataFrame, k: int = 10, recall: float = 0.98, seed: int = 7)
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.standard_normal((x.shape[1], x.shape[1])))[0]
     turned = x @ rotation
-    n_lists = max(1, min(256, len(x) // 60))
-    centroids = turned[rng.choice(len(x), n_lists, replace=False)]
-    for _ in range(8):
-        near = _squares(turned, centroids).argmin(1)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, near, turned)
-        size = np.bincount(near, minlength=n_lists)
-        centroids = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centroids)
-    own = _squares(turned, centroids).argmin(1)
-    tried = turned[:400]
-    distances = _squares(tried, turned)
-    distances[np.arange(len(tried)), np.arange(len(tried))] = np.inf
-    neighbours = distances.argsort(1)[:, :min(k, len(x) - 1)]
-    rank = _squares(tried, centroids).argsort(1).argsort(1)
-    needed = np.sort(np.take_along_axis(rank, own[neighbours], 1).ravel())
+    most = max(1, min(256, len(x) // 60))
+    centroids = _centres(turned, most, rng)
+    index = VectorIndex(rotation, centroids, 1, ids, x)
+    cuts = min(most, -(-n_rows // (most * list_rows)))
+    if cuts > 1:
+        index = replace(index, offsets=_centres(turned - centroids[index.list_of(turned)], cuts, rng))
+    own, lists = index.list_of(turned), index.lists
+    needed = []
+    for i in range(min(400, len(x))):
+        distances = _squares(turned[i:i + 1], turned)[0]
+        distances[i] = np.inf
+        to_lists = _squares(turned[i:i + 1], lists)[0]
+        neighbours = distances.argsort()[:min(k, len(x) - 1)]
+        needed.append(np.searchsorted(np.sort(to_lists), to_lists[own[neighbours]]))
+    needed = np.sort(np.concatenate(needed))
     n_probes = int(needed[min(len(needed) - 1, int(recall * len(needed)))]) + 1 if len(needed) else 1
-    return VectorIndex(rotation, centroids, n_probes, ids, x)
+    return replace(index, n_probes=n_probes)
 
 
 def scan(queries: np.ndarray, own_ids: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -140,13 +173,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            near = _squares(matrix(b.column(1)) @ index.rotation, index.centroids).argmin(1) if b.num_rows else []
+            near = index.list_of(matrix(b.column(1)) @ index.rotation) if b.num_rows else []
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(near, pa.int32())], ["vec_id", "v", "list"])
 
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if not b.num_rows:
-                continue
+        centres = index.lists
+        for b in (b.slice(start, QUERY_ROWS) for b in batches for start in range(0, b.num_rows, QUERY_ROWS)):
             ids, x = b.column(0).to_numpy(), matrix(b.column(1))
             distances = np.where(ids[:, None] == index.sample_ids, np.inf, _squares(x, index.sample))
             near = distances.argsort(1, kind="stable")[:, :k]
@@ -154,16 +186,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
             for i in np.flatnonzero(np.isfinite(distances).sum(1) >= k):
                 farthest = np.sqrt(((index.sample[near[i]] - x[i]) ** 2).sum(1)).max()
                 bounds[i] = farthest + 1e-9 * np.linalg.norm(x[i])  # room for rounding between equal vectors
-            lists = _squares(x @ index.rotation, index.centroids).argsort(1)[:, :index.n_probes]
+            lists = _squares(x @ index.rotation, centres).argsort(1)[:, :index.n_probes]
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array(bounds, pa.float64()), pa.array(lists.tolist(), pa.list_(pa.int32()))],
                 ["query_id", "q", "bound", "lists"])
 
     indexed = rows.mapInArrow(filed, "vec_id long, v array<double>, list int").checkpoint()
-    parts = F.broadcast(indexed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("n")))  # 256 rows at most
+    parts = F.broadcast(indexed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("n")))  # 65,536 rows at most
+    together = lambda part: F.floor(part / PARTS_TOGETHER).alias("stretch")
     stored = (indexed.join(parts, "list")
               .groupBy("list", F.pmod(F.xxhash64("vec_id"), "n").alias("part"))
-              .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("v")).alias("vs")))
+              .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("v")).alias("vs"))
+              .select("list", together(F.col("part")), "ids", "vs"))
     asked = (usable_vectors(queries, vec_id, embedding).where(F.size("v") == dims)
              .mapInArrow(probed, "query_id long, q array<double>, bound double, lists array<int>").checkpoint())
 
@@ -177,12 +211,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
                                                  ["query_id", "vec_id", "score"])
 
     def search(asked: DataFrame) -> DataFrame:
-        groups = max(1, -(-asked.count() // QUERY_ROWS))
-        grouped = (asked.select(F.explode("lists").alias("list"), "query_id", "q", "bound")
-                   .groupBy("list", F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
+        probes = asked.select(F.explode("lists").alias("list"), "query_id", "q", "bound")
+        groups = F.broadcast(probes.groupBy("list").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("groups")))  # one row a list
+        stretches = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / PARTS_TOGETHER)))
+        grouped = (probes.join(groups, "list")
+                   .groupBy("list", F.pmod(F.xxhash64("query_id"), "groups").alias("group"))
                    .agg(F.collect_list("query_id").alias("query_ids"), F.flatten(F.collect_list("q")).alias("qs"),
-                        F.collect_list("bound").alias("bounds")))
-        found = (stored.join(grouped, "list").select("ids", "vs", "query_ids", "qs", "bounds")
+                        F.collect_list("bound").alias("bounds"))
+                   .join(parts, "list").select("*", stretches.alias("stretch")))
+        found = (stored.join(grouped, ["list", "stretch"]).select("ids", "vs", "query_ids", "qs", "bounds")
                  .mapInArrow(searched, "query_id long, vec_id long, score double")
                  .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -193,6 +230,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     short = asked.join(found.where(F.col("rank") == k), "query_id", "left_anti").checkpoint()
     if short.isEmpty():
         return found
-    every = F.sequence(F.lit(0), F.lit(len(index.centroids) - 1))
+    every = F.sequence(F.lit(0), F.lit(len(index.lists) - 1))
     again = search(short.withColumn("lists", every).withColumn("bound", F.lit(float("inf"))))
     return found.join(short, "query_id", "left_anti").unionByName(again)
