@@ -43,7 +43,7 @@ def round2(x: Column) -> Column:
 
 def norm_ticker(t: Column) -> Column:
     """Join key of a ticker: surrounding whitespace removed, upper-cased."""
-    return F.upper(F.regexp_replace(t, r"\A\s+|\s+\z", ""))
+    return F.upper(F.regexp_replace(t, r"\A\s++|(?<!\s)\s++\z", ""))
 
 
 def utc_day(ts: Column) -> Column:

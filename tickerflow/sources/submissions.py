@@ -33,8 +33,11 @@ PRIMARY_DOCUMENT = r"(?isU)<DOCUMENT>" + _WS + r"*<TYPE>([^\n]+).*?<TEXT>(.*?)</
 
 
 def strip_space(text) -> F.Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(text, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+    """Remove leading and trailing Unicode whitespace.
+
+    The last run is tried from its start only, so long runs inside the text take linear time.
+    """
+    return F.regexp_replace(text, rf"(?U)\A{_WS}++|(?<!{_WS}){_WS}++\z", "")
 
 
 def xml_block(content) -> F.Column:
