@@ -261,3 +261,12 @@ def test_quotes_outside_values_are_text(spark):
               "<p " + "a='b' " * 50_000 + ">c": "c"}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.t for r in df.select("body", html_to_text(F.col("body")).alias("t")).collect()} == bodies
+
+
+def test_company_names_between_long_spaces(spark):
+    from tickerflow.sources.submissions import company_name
+    gap, name, end = " \n" * 50_000, "COMPANY CONFORMED NAME:", "CENTRAL INDEX KEY:"
+    cases = {f"{name}{gap}Acme{gap}Ltd{gap}{end} 1": f"Acme{gap}Ltd", f"{name}{gap}": None, f"{name}{gap}{end}": "",
+             f"{name} {end}": None, f"{name}Acme {end}": None, f"{name} Acme{end} {end}": f"Acme{end}"}
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, content string")
+    assert [r.n for r in df.select("i", company_name(F.col("content")).alias("n")).orderBy("i").collect()] == list(cases.values())

@@ -26,7 +26,8 @@ def submission_link_of(link) -> F.Column:
 # Pieces of a submission, matched as in the landed format.
 XML_BLOCK = r"(?s)<XML>(.*?)</XML>"
 _WS = r"[\s\x1c-\x1f]"
-COMPANY_NAME = r"(?sU)COMPANY CONFORMED NAME:" + _WS + r"+(.*?)" + _WS + r"+CENTRAL INDEX KEY:"
+# White space is taken in whole runs, so a long one takes linear time; the second branch is an empty name.
+COMPANY_NAME = rf"(?sU)COMPANY CONFORMED NAME:(?:{_WS}++(.*?)(?<!{_WS}){_WS}++|{_WS}{{2,}}+)CENTRAL INDEX KEY:"
 TRADING_SYMBOL = r"(?U)TRADING SYMBOL:" + _WS + r"+([A-Za-z]+)"
 HEADER_CIK = r"(?U)CENTRAL INDEX KEY:" + _WS + r"+([0-9]+)"
 PRIMARY_DOCUMENT = r"(?isU)<DOCUMENT>" + _WS + r"*<TYPE>([^\n]+).*?<TEXT>(.*?)</TEXT>"
