@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import _norm, diff
 from tests import filing_bruteforce as brute
+from tickerflow.operators import filings as ops
 from tickerflow.plans import filing_jobs
 from collections import Counter
 
@@ -55,3 +58,13 @@ def test_filing_query_matches_plain_python(spark, data_root, folder, name):
     got = _counter(getattr(filing_jobs, name)(spark, path).collect())
     want = _counter(CASES[name](path))
     assert got == want, diff(got, want)
+
+
+def test_bodies_reach_python_in_small_batches(spark, monkeypatch):
+    """The decoding step is replaced by one that tells how much text came with its batch.  The filings are made up."""
+    size_of_batch = F.pandas_udf(lambda texts: pd.Series([str(texts.str.len().sum())] * len(texts)), "string")
+    monkeypatch.setattr(ops, "unescape_entities", size_of_batch)
+    content = F.concat(F.lit("<DOCUMENT>\n<TYPE>8-K\n<TEXT>\n"), F.repeat(F.lit("word &amp; "), 2_000), F.lit("</TEXT></DOCUMENT>"))
+    filings = spark.range(0, 400, 1, 1).select(F.lit("8-K").alias("poll_form"), content.alias("content"))
+    sizes = [int(r.raw_text) for r in ops.clean_text_columns(filings).select("raw_text").collect()]
+    assert len(sizes) == 400 and max(sizes) < 5_000_000
