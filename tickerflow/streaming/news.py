@@ -5,6 +5,9 @@ once it has not been listed for longer than ``retention``.  Each micro-batch emi
 stories of its new listings, but for those handled before the stream started (the
 seen-key table).  Stories are remembered in a ``KeyStore`` with their latest listing;
 those whose latest listing is too long ago are forgotten and leave the storage.
+
+Joins are merged: a broadcast in every micro-batch would send the keys of the whole stream
+through the driver.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ RECORD_SCHEMA = ("story_id string, source string, ticker string, all_tickers arr
 def new_listings(listings: DataFrame, known: DataFrame, retention: timedelta) -> DataFrame:
     """Mark each (story_id, poll_ts) as ``new`` or not; remembered stories come along with ``known_since``."""
     rows = (listings.select("story_id", "poll_ts", F.lit(None).cast("timestamp").alias("known_since"))
-            .unionByName(known.join(listings.select(F.col("story_id").alias("key")), "key", "left_semi")
+            .unionByName(known.join(listings.select(F.col("story_id").alias("key")).hint("merge"), "key", "left_semi")
                          .select(F.col("key").alias("story_id"), F.col("last_listed").alias("poll_ts"), "known_since")))
     before = F.lag("poll_ts").over(Window.partitionBy("story_id").orderBy("poll_ts", F.desc_nulls_last("known_since")))
     return rows.withColumn("new", F.col("known_since").isNull() & (
@@ -48,9 +51,9 @@ def process_batch(spark: SparkSession, snapshots: DataFrame, batch_id: int, seen
     listings = new_listings(stories.select("story_id", "poll_ts").distinct(), store.known(batch_id + 1),
                             retention).checkpoint(eager=True)
     new = listings.where("new").select("story_id", "poll_ts")
-    first = first_seen(stories.join(new, ["story_id", "poll_ts"]), ["story_id", "poll_ts"], [-F.col("pos")])
+    first = first_seen(stories.join(new.hint("merge"), ["story_id", "poll_ts"]), ["story_id", "poll_ts"], [-F.col("pos")])
     if seen_keys is not None:
-        first = exclude_seen(first, seen_keys, "story_id")
+        first = exclude_seen(first.hint("merge"), seen_keys, "story_id")
     write_batch(ops.to_records(first).select(*ops.RECORD_COLUMNS), f"{state}/records", batch_id)
     changes = listings.groupBy(F.col("story_id").alias("key")).agg(
         F.coalesce(F.max(F.when(F.col("new"), F.col("poll_ts"))), F.max("known_since")).alias("known_since"),
