@@ -43,4 +43,4 @@ def start_hourly_ticker_counts(spark: SparkSession, records_folder: str, out: st
 def flush_open_windows(spark: SparkSession, records: DataFrame, emitted: DataFrame) -> DataFrame:
     """Counts of the windows the stream has not closed yet, computed in batch."""
     keys = emitted.select("window_start", "ticker")
-    return hourly_counts(records, None).join(keys, ["window_start", "ticker"], "left_anti")
+    return hourly_counts(records, None).hint("merge").join(keys, ["window_start", "ticker"], "left_anti")
