@@ -270,3 +270,17 @@ def test_company_names_between_long_spaces(spark):
              f"{name} {end}": None, f"{name}Acme {end}": None, f"{name} Acme{end} {end}": f"Acme{end}"}
     df = spark.createDataFrame(list(enumerate(cases)), "i int, content string")
     assert [r.n for r in df.select("i", company_name(F.col("content")).alias("n")).orderBy("i").collect()] == list(cases.values())
+
+
+def test_title_revisions_are_found_without_sorting_all_sightings(spark):
+    """The sightings are made up: a poll that lists a story twice, one without a title and one without a time."""
+    rows = [(2, 0, "a", "new"), (1, 0, "a", "lower place"), (1, 3, "a", "first"), (3, 0, "a", "new"), (3, 1, "a", None),
+            (1, 1, "b", None), (4, 0, "b", "named"), (1, 2, "c", "same"), (2, 2, "c", "same"),
+            (1, 0, "d", "timed"), (None, 0, "d", "untimed")]
+    stories = spark.createDataFrame(rows, "poll int, pos int, story_id string, title string").selectExpr(
+        "timestamp_seconds(poll) AS poll_ts", "pos", "story_id", "title", "'u' AS url", "1L AS time", "array('tt:x') AS tags")
+    found = nops.title_revisions(stories)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    got = found.selectExpr("story_id", "first_title", "new_title", "unix_seconds(first_seen_ts)").collect()
+    assert sorted(map(tuple, got)) == [("a", "first", "lower place", 1), ("a", "first", "new", 2), ("b", "No Title", "named", 4),
+                                       ("d", "untimed", "timed", 1)]
