@@ -59,3 +59,12 @@ def test_daily_files_are_read_in_pieces(spark):
             (f, f"A\rB{i}") for f in ("20240102", "20240103") for i in range(3000))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_are_written_from_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 400, 1, 1).selectExpr("string(id) AS submission_link", "repeat('word ', 10000) AS content")
+    raw_files.write_submission_files(texts, fresh_path(spark, "small_batches"))
+    sizes = texts.mapInPandas(lambda batches: (b[["n"]].head(1) for b in (x.assign(n=x["content"].str.len().sum()) for x in batches)),
+                              "n long")
+    assert max(r.n for r in sizes.collect()) < 5_000_000
