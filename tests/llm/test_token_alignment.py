@@ -79,3 +79,16 @@ def test_tables_without_tokens(rows, files):
         rated = rate_links(aligned, link_counts(aligned))
         assert rated.where(F.coalesce("n_a", F.lit(0)) + F.col("count_sum") != 0).count() == 0
         assert rated.count() == table.count()
+
+
+def test_a_worker_keeps_its_tokenizers(spark, files):
+    kept_pair = TokenizerPair.from_files(*files).kept_by_workers(spark)
+
+    def uses(_):
+        pair = kept_pair()
+        pair.uses = getattr(pair, "uses", 0) + 1
+        yield os.getpid(), pair.uses
+
+    found = spark.sparkContext.parallelize(range(24), 24).mapPartitions(uses).collect()
+    tasks = Counter(pid for pid, _ in found)
+    assert sorted(found) == sorted((pid, n) for pid, count in tasks.items() for n in range(1, count + 1))

@@ -25,7 +25,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from operator import attrgetter
 from typing import NamedTuple
@@ -33,7 +33,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
@@ -83,7 +83,7 @@ def refined_ends(coarse: np.ndarray, exact: np.ndarray, sizes: np.ndarray) -> np
 
 
 class TokenizerPair:
-    """Both tokenizers, loaded from their files' contents once in each Python process."""
+    """Both tokenizers, loaded from their files' contents at first use, and the words aligned so far."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.byte_level, self.pieces = byte_level, pieces
@@ -98,6 +98,22 @@ class TokenizerPair:
     def __reduce__(self):  # the loaded tokenizers stay behind
         return TokenizerPair, (self.byte_level, self.pieces)
 
+    def kept_by_workers(self, spark: SparkSession) -> Callable[[], TokenizerPair]:
+        """A function that gives each Python worker one pair for all its tasks.
+
+        A pair that comes with a task's own function is loaded again for every task, and the
+        earlier ones stay in memory for a while.  The broadcast value stays with the worker.
+        """
+        shared = spark.sparkContext.broadcast({"files": (self.byte_level, self.pieces)})
+
+        def pair() -> TokenizerPair:
+            kept = shared.value
+            if "pair" not in kept:
+                kept["pair"] = TokenizerPair(*kept["files"])
+            return kept["pair"]
+
+        return pair
+
     def load(self) -> None:
         if self._loaded:
             return
@@ -210,6 +226,7 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", te
     column has its SHA-256 instead ('' without tokens), so that the text stays in the task.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    kept_pair = tokenizers.kept_by_workers(docs.sparkSession)
 
     def batch(ids: pa.Array, found: list[Aligned]) -> pa.RecordBatch:
         n_a, n_b, groups, *links = zip(*found)
@@ -222,13 +239,14 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", te
              pa.array(groups, pa.string()), *lists], ["doc_id", "n_a", "n_b", "n_groups", "groups", "a_ids", "b_ids"])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = kept_pair()
         for b in batches:
             texts, start, chars = [], 0, 0
             for i, t in enumerate(b.column(1), 1):
                 texts.append(t.as_py() or "")
                 chars += len(texts[-1])
                 if chars >= CHARS_AT_ONCE or i == b.num_rows:
-                    yield batch(b.column(0).slice(start, i - start), tokenizers.align(texts))
+                    yield batch(b.column(0).slice(start, i - start), pair.align(texts))
                     texts, start, chars = [], i, 0
 
     kind = rows.schema["doc_id"].dataType.simpleString()
