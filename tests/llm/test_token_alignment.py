@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -92,3 +93,11 @@ def test_a_worker_keeps_its_tokenizers(spark, files):
     found = spark.sparkContext.parallelize(range(24), 24).mapPartitions(uses).collect()
     tasks = Counter(pid for pid, _ in found)
     assert sorted(found) == sorted((pid, n) for pid, count in tasks.items() for n in range(1, count + 1))
+
+
+def test_tasks_get_small_batches(spark, files):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text")
+    align(docs, TokenizerPair.from_files(*files))
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) < 5_000_000

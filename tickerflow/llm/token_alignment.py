@@ -5,10 +5,9 @@ byte fallback.  Both read a space and then the text.  Wherever a token of A and
 B end at the same byte, the text is cut; the tokens between two cuts form a group, and the
 two tokens that end at a cut are linked.
 
-The spans that the libraries report are coarse cuts.  A's count characters, and all tokens
-inside one character have its span.  Of B's byte-fallback tokens of a character only the
-last one has a span.  In both cases the last token ends with the span, and the decoded
-bytes of the tokens give the borders before it.
+The tokens' own bytes give their ends.  Joined they must be the text, so their sizes add up
+to byte positions, also inside a character, where the spans that the libraries report are
+too coarse.
 
 No token of either tokenizer reaches past a single space between two words, so texts are
 aligned word by word, and words that were met before are looked up.  Tokenizers that don't
@@ -27,7 +26,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +37,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickerflow._shipping import ship_by_value
+from tickerflow.session import small_text_batches
 
 ship_by_value()
 
@@ -71,17 +70,6 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def refined_ends(coarse: np.ndarray, exact: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Byte ends of tokens from the ends of their spans and their own sizes.
-
-    Where ``exact`` is true a token ends with its span; the others end where the tokens up
-    to the next such one begin.
-    """
-    total, last = np.cumsum(sizes), np.flatnonzero(exact)
-    run = np.repeat(last, np.diff(last, prepend=-1))
-    return coarse[run] - (total[run] - total)
-
-
 class TokenizerPair:
     """Both tokenizers, loaded from their files' contents at first use, and the words aligned so far."""
 
@@ -144,24 +132,14 @@ class TokenizerPair:
         self.load()
         a, b, a_bytes, b_bytes, sizes, _ = self._loaded
         whole = f" {text}".encode()
-        found = a.encode(f" {text}", add_special_tokens=False)
-        a_ids = found.ids
-        if b"".join(map(a_bytes.__getitem__, a_ids)) != whole:
-            return None
-        pieces = b.encode(text, return_type="proto").pieces
-        b_ids = list(map(attrgetter("id"), pieces))
-        if b"".join(map(b_bytes.__getitem__, b_ids)) != whole:
-            return None
-        a_ends = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a_ids))[1::2]
-        if len(whole) > len(text) + 1:  # character positions as byte positions
-            starts = np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)
-            a_ends = np.append(starts, len(whole))[a_ends]
-        b_ends = np.fromiter(map(attrgetter("end"), pieces), np.int64, len(b_ids)) + 1  # the space before the text
-        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        last_of_span = np.diff(a_ends, append=-1) != 0
-        with_span = np.diff(b_ends, prepend=-1) != 0
-        return (a_ids, refined_ends(a_ends, last_of_span, sizes[0][a_ids]),
-                b_ids, refined_ends(b_ends, with_span, sizes[1][b_ids]))
+        found = []
+        for ids, token_bytes, size in ((a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, a_bytes, sizes[0]),
+                                       (b.encode(text), b_bytes, sizes[1])):
+            if b"".join(map(token_bytes.__getitem__, ids)) != whole:
+                return None
+            ids = np.array(ids)
+            found += [ids, np.cumsum(size[ids])]
+        return tuple(found)
 
     def align_words(self, words: list[str]) -> list[Aligned | None]:
         """Each word aligned, None if it has no tokens.  Several words must neither begin nor end with white space."""
@@ -178,16 +156,16 @@ class TokenizerPair:
             groups.append(2 * np.searchsorted(cut, np.arange(len(ids))) + side)
         in_order = np.argsort(np.concatenate(groups), kind="stable")
         texts = list(map(texts.__getitem__, in_order.tolist()))
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1)
         cuts = np.searchsorted(a_ends[a_cut], word_ends, "right")  # groups up to the end of each word
         a_last, b_last = a_cut[cuts - 1] + 1, b_cut[cuts - 1] + 1
-        a_links, b_links = (ids.astype(np.int32).tobytes() for ids in (a_ids[a_cut], b_ids[b_cut]))
-        aligned, a, b, cut = [], 0, 0, 0
-        for a_end, b_end, cut_end in zip(a_last.tolist(), b_last.tolist(), cuts.tolist()):
-            aligned.append(Aligned(a_end - a, b_end - b, "".join(texts[a + b:a_end + b_end]),
-                                   a_links[4 * cut:4 * cut_end], b_links[4 * cut:4 * cut_end]))
-            a, b, cut = a_end, b_end, cut_end
-        return aligned
+
+        def cut_up(parts: list | bytes, ends: np.ndarray) -> Iterator:
+            return map(parts.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))
+
+        counts = [np.diff(last, prepend=0).tolist() for last in (a_last, b_last)]
+        links = [cut_up(ids.astype(np.int32).tobytes(), 4 * cuts) for ids in (a_ids[a_cut], b_ids[b_cut])]
+        return list(map(Aligned, *counts, map("".join, cut_up(texts, a_last + b_last)), *links))
 
     def align(self, texts: list[str]) -> list[Aligned]:
         """Every text, aligned word by word."""
@@ -225,6 +203,7 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, doc_id: str = "doc_id", te
     The text of ``groups`` is several times as long as the document.  With ``digest`` the
     column has its SHA-256 instead ('' without tokens), so that the text stays in the task.
     """
+    small_text_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kept_pair = tokenizers.kept_by_workers(docs.sparkSession)
 
