@@ -167,6 +167,22 @@ def test_load_runs_keep_one_store(spark, data_root):
     assert rows(store.short_volume().select(volume.columns)) == rows(volume)
 
 
+def test_stored_filings_are_not_parsed_again(spark, data_root, monkeypatch):
+    folder, parsed = os.path.join(data_root, "sf0.001"), []
+    resolve = daily_jobs.filings.resolve_filings
+
+    def counted(filings, submissions):
+        parsed.append({r.raw_link for r in filings.select("raw_link").collect()})
+        return resolve(filings, submissions)
+
+    monkeypatch.setattr(daily_jobs.filings, "resolve_filings", counted)
+    store = LoadStore(spark, fresh_path(spark, "store"))
+    for _ in range(2):
+        daily_jobs.load_until(spark, folder, store, None)
+    stored = {r.raw_link for r in store.filings().collect()}
+    assert stored and parsed[1] == parsed[0] - stored
+
+
 def test_an_append_reads_only_the_days_it_touches(spark):
     day = lambda d, t: (d, t, dt.date.fromisoformat(d), 1, 2, 50.0, d.replace("-", ""))
     schema = "trading_date string, ticker string, trade_day date, short_volume long, darkpool_volume long, dp_percentage double, file_date string"
