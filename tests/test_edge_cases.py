@@ -194,6 +194,16 @@ def test_many_tables_match_a_depth_tracker(spark):
     assert got == by_hand(body)
 
 
+def test_inner_tables_go_first_without_other_results(spark):
+    from tickerflow.functions.html import drop_tables, strip_tags
+    bodies = ["a<table>b</table>c", "a<TABLE x>b<table>c</table >d</table>e<table>f", "a</table>b<table/>c</table>d",
+              "a<table>b<table>c</table>d", "a<tables>b</tables><table>c</tables>d</table\n>e", "a<table>b</table x>c</table>d"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    whole = F.regexp_replace(drop_tables(F.col("body")), "<[^>]*>", " ")
+    squeezed = [F.regexp_replace(t, " +", " ") for t in (strip_tags(F.col("body")), whole)]
+    assert all(r[0] == r[1] for r in df.select(*squeezed).collect())
+
+
 def test_long_and_unclosed_tags(spark):
     from tickerflow.functions.html import html_to_text
     bodies = [f"<p>a</p><div {'x' * 400_000}>b</div>", f"a <div {'x ' * 200_000}", "<p title=\"1 > 0\">c</p>"]
