@@ -1,9 +1,13 @@
 """Scores against a dictionary model, and probabilities that sum to one. All texts are made up for the test."""
 
+import gc
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +75,34 @@ def test_odd_tables(rows):
     assert km.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert [r["score"] for r in km.score_texts(docs, F.lit(None).cast("boolean")).collect()] == [None]
     assert km.score_texts(docs, F.lit(True)).first()["score"] < 0
+
+
+def test_counting_takes_little_memory_a_token():
+    rng, n_words, n = np.random.default_rng(3), 50_000, 1_000_000
+    cells = [np.array([n], np.uint32), np.ones(1, np.uint8), rng.integers(0, 2**64, n_words, np.uint64),
+             rng.integers(0, n_words, n).astype(np.uint32)]
+    row = pa.table({"chunk": [0], "ids": [[1]]} | {name: [km._pack(cell)] for name, cell in
+                                                   zip(("lengths", "training", "words", "codes"), cells)})
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1] / n
+        finally:
+            tracemalloc.stop()
+
+    requests, asking = peak(lambda: km.Chunk(row, 1).pair_requests())
+    answers, answering = peak(lambda: km._answer(requests))
+    assert answers["stats"][-1].as_py()[0] == n
+    assert asking < 70 and answering < 60
+
+
+def test_words_do_not_stay_in_memory():
+    gc.collect()
+    gc.disable()
+    try:
+        lengths, hashes, codes = km._coded([b"a b A", None, b"b"])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert (lengths.tolist(), len(hashes), codes.tolist()) == ([4, 1, 2], 3, [0, 1, 0, 2, 2, 1, 2])
