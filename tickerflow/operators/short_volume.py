Find each filing's short volume once per batch, risk_alert_stream

Symptom: every batch of the alert stream read the whole volume history six times, and the driver ran out of memory on a small table.
Evidence: the plan worked out the filings' latest volume days four times over, each with its own join with the history. On 0.01 GB the run was stopped at 1546 MB of the driver (limit 1500), with 149 MB of shuffle read by then.
Fix: each batch stores one narrow row per filing with its latest volume day, and spikes, shelves and flags read that. The history is cut to the batch's tickers before it is shuffled, and only new takedowns look for their shelf.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4399 -> 2664 s, shuffle 15.89 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 8.26 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 338 -> 336 MB; at 6 GB of input CPU 19090 -> 14289 s, shuffle 129.03 -> 91.34 GB, spill 0.00 -> 0.00 GB, read 68.18 -> 54.92 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 3962 -> 3184 s, shuffle 15.89 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 8.26 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 338 -> 336 MB.

@@ -186,8 +186,9 @@ def spikes_of(windows: DataFrame, min_days: int = 5, factor: float = 1.5) -> Dat
 def spikes_as_known(asked: DataFrame, days: DataFrame, lookback: int = 20) -> DataFrame:
     """The ``asked`` (ticker, trade_day, known_before) rows that are spikes by the files dated before ``known_before``.
 
-    Late corrections can add rows to a ticker's past, so each question has its own window.
-    A ticker's days are gathered into one array, which holds at most a row for each day.
+    ``asked`` also carries that day's ``short_volume`` and ``darkpool_volume``.  Late corrections
+    can add rows to a ticker's past, so each question has its own window.  A ticker's days
+    are gathered into one array, which holds at most a row for each day.
     """
     row = F.struct("trade_day", "file_date", exact("short_volume").alias("s"), exact("darkpool_volume").alias("t"))
     series = (days.join(asked.select("ticker").distinct(), "ticker", "left_semi")
@@ -197,10 +198,9 @@ def spikes_as_known(asked: DataFrame, days: DataFrame, lookback: int = 20) -> Da
                                       lambda a, r: (a + r[field]).cast("decimal(38,0)"))
     windows = (asked.join(series, "ticker").withColumn("known", known)
                .withColumn("window", F.slice("known", F.greatest(F.size("known") - (lookback - 1), F.lit(1)), lookback))
-               .select("ticker", "trade_day", "known_before", total("s").alias("w_short"), total("t").alias("w_total"),
-                       F.size("window").alias("window_rows")))
-    own = days.select("ticker", "trade_day", "short_volume", "darkpool_volume")
-    return spikes_of(windows.join(own, ["ticker", "trade_day"])).select("ticker", "trade_day", "known_before")
+               .select("ticker", "trade_day", "known_before", "short_volume", "darkpool_volume",
+                       total("s").alias("w_short"), total("t").alias("w_total"), F.size("window").alias("window_rows")))
+    return spikes_of(windows).select("ticker", "trade_day", "known_before")
 
 
 def moving_share(days: DataFrame, rows: int = 20) -> DataFrame:

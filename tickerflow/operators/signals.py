@@ -305,23 +305,36 @@ def selling_clusters(transactions: DataFrame, gap_days: int = 7, min_insiders: i
         "ticker", "first_day", "last_day", "n_insiders", "n_sales", "shares_sold")
 
 
-def risk_as_known(filings: DataFrame, records: DataFrame, days: DataFrame) -> DataFrame:
+def context_as_known(filings: DataFrame, days: DataFrame) -> DataFrame:
+    """The short-volume context of ``filings`` by the daily files dated before each filing day."""
+    new = keyed_filings(filings)
+    asked = new.select("ticker").distinct()
+    return with_short_volume(new, days.join(asked, "ticker", "left_semi"), only_known=True)
+
+
+def risk_as_known(filings: DataFrame, records: DataFrame, days: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Risk rows of ``filings`` by what had landed when each was first seen.
 
     Counted are the ``records`` first seen by then and the daily files dated before the
     filing day.  Both conditions look at the data's own times, so it makes no difference
     what else is in the tables already.
+
+    ``context`` is ``context_as_known(filings, days)``.  It has one narrow row per filing and
+    several parts read it, so a caller with long histories stores it and passes it in.
     """
-    new = keyed_filings(filings)
-    context = with_short_volume(new, days, only_known=True)
+    if context is None:
+        context = context_as_known(filings, days)
+    known_before = file_name_day("filing_day").alias("known_before")
     asked = (context.where(F.col("trade_day").isNotNull())
-             .select("ticker", "trade_day", file_name_day("filing_day").alias("known_before")).distinct())
-    spikes = (context.select("raw_link", "ticker", "trade_day", file_name_day("filing_day").alias("known_before"))
+             .select("ticker", "trade_day", known_before, "short_volume", "darkpool_volume").distinct())
+    spikes = (context.select("raw_link", "ticker", "trade_day", known_before)
               .join(spikes_as_known(asked, days), ["ticker", "trade_day", "known_before"]).select("raw_link"))
+    known = keyed_filings(records).join(context.select("ticker").distinct(), "ticker", "left_semi")
     # A shelf counts from the day after it was filed, so it was known by then.
-    tickers = new.select("ticker").distinct()
-    known = keyed_filings(records).join(tickers, "ticker", "left_semi")
-    shelves = shelf_offerings(known)
+    forms = ["raw_link", "form_type", "ticker", "filing_day"]
+    shelves = shelf_offerings(context.where(F.col("form_type") == TAKEDOWN_FORM).select(*forms)
+                              .unionByName(known.where(F.col("form_type").isin(SHELF_FORMS)).select(*forms)))
+    new = keyed_filings(filings)
     shares = lambda kind: F.sum(F.when(F.col("transaction_type") == kind, F.col("shares_traded")).otherwise(0.0))
     flow = (keyed_trades(known.where(F.col("form_type") == "4"))
             .groupBy("ticker", "tx_day", F.col("first_poll_ts").alias("known_at"))

@@ -4,6 +4,7 @@ The filing stream (see ``streaming.filings``) gives the records of every micro-b
 are judged by the records first seen no later than themselves and by the daily volume
 files from before their filing day, and those with a flag are written as alerts:
 
+    context/batch_id=n  latest short volume before each filing of batch n
     alerts/batch_id=n   alerts for the filings of batch n
 
 What counts as known depends on the times in the data, not on the batch, so batch
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerflow.operators.signals import risk_as_known
+from tickerflow.operators.signals import context_as_known, risk_as_known
 from tickerflow.session import storage_root
 from tickerflow.sources.tables import TABLE_SCHEMAS
 from tickerflow.streaming import filings
@@ -33,7 +34,11 @@ def process_batch(spark: SparkSession, snapshots: DataFrame, batch_id: int, subm
     filings.process_batch(spark, snapshots, batch_id, submissions_path, None, state)
     records = read_batches(spark, f"{state}/records", filings.RECORD_SCHEMA, before=batch_id + 1).drop("raw_text", "filing_title")
     new = records.where(F.col("batch_id") == batch_id)
-    risks = risk_as_known(new, records, spark.read.schema(DAYS_SCHEMA).parquet(days_path))
+    days = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
+    context = context_as_known(new, days)
+    write_batch(context, f"{state}/context", batch_id)
+    context = spark.read.schema(context.schema).parquet(f"{state}/context/batch_id={int(batch_id)}")
+    risks = risk_as_known(new, records, days, context)
     write_batch(risks.where(F.col("n_flags") > 0), f"{state}/alerts", batch_id)
 
 
