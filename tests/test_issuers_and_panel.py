@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import filing_bruteforce as brute
 from tickerflow.operators import day_panel, issuers
 from tickerflow.plans import issuer_jobs, news_jobs, panel_jobs, short_volume_jobs
+from tickerflow.plans.staging import stage
 
 
 @pytest.fixture(scope="module")
@@ -135,6 +136,24 @@ def test_ticker_day_panel(spark, folder, records):
     assert any(v[2] for v in got.values()) and any(v[4] for v in got.values())
 
 
+def test_panel_shuffles_the_volume_once_and_keeps_odd_rows(spark):
+    day = lambda ticker, d, short, total: (ticker, dt.date(2024, 3, d), short, total, None)
+    days = stage(spark, spark.createDataFrame(
+        [*(day("A", d, 1, 10) for d in range(1, 6)), day("A", 6, 9, 10), day("A", 7, 0, 0), day("B", 1, None, None), day("", 1, 1, 2),
+         day(None, 1, 1, 2)],
+        "ticker string, trade_day date, short_volume bigint, darkpool_volume bigint, dp_percentage double"), "days")
+    events = spark.createDataFrame([("A", dt.date(2024, 3, 6), 1, -5.0, 0), ("A", dt.date(2024, 3, 7), 1, 1.0, 1), (None, dt.date(2024, 2, 9), 1, 1.0, 1)],
+                                   "ticker string, day date, n_filings bigint, insider_net double, n_stories bigint")
+    panel = day_panel.day_panel(days, events)
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = {(r.ticker, r.trade_day.day): (r.pooled_share, r.is_spike, r.n_filings, r.insider_net, r.n_stories, r.next_spike)
+           for r in panel.collect()}
+    assert got == {**{("A", d): (0.1, False, 0, 0.0, 0, d == 5) for d in range(1, 6)}, ("A", 6): (14 / 60, True, 0, 0.0, 0, False),
+                   ("A", 7): (14 / 60, False, 1, -5.0, 0, None), ("B", 1): (None, False, 0, 0.0, 0, None),
+                   ("", 1): (0.5, False, 0, 0.0, 0, None)}
+
+
 def _panel(spark, rows):
     return spark.createDataFrame(rows, "ticker string, trade_day string, dp_percentage double, pooled_share double, "
                                        "is_spike boolean, n_filings long, insider_net double, n_stories long, next_spike boolean")

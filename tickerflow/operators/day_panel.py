Shuffle the volume once for all windows, ticker_day_panel

Symptom: the daily panel shuffled the whole volume table five times and read it three times.
Evidence: moving share, spikes and the 30 days of events were separate results, each shuffled by ticker, and were then joined again by ticker and day. 60 MB of shuffle written and as much read on 0.01 GB, 1,628,227 rows read.
Fix: the events are added first, and moving share and spikes become further columns of the same rows, which are already dealt out by ticker. The volume is read once now, so it is no longer stored in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2215 -> 2190 s, shuffle 6.25 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.35 GB, longest task 38 -> 71 s, peak JVM execution memory of a task 537 -> 638 MB; at 6 GB of input CPU 12868 -> 11613 s, shuffle 39.25 -> 24.32 GB, spill 0.00 -> 0.00 GB, read 13.55 -> 8.12 GB, longest task 95 -> 132 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 2464 -> 1973 s, shuffle 6.25 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.35 GB, longest task 37 -> 63 s, peak JVM execution memory of a task 537 -> 638 MB.

@@ -37,17 +37,17 @@ def day_panel(days: DataFrame, events: DataFrame, reach: int = 30) -> DataFrame:
 
     ``days`` has one row per ticker and trading day, ``events`` one per ticker and calendar day.
     Both go through one window per ticker, which therefore holds two rows a day at most.
+    All later steps are windows per ticker too, so the rows are shuffled only once.
     ``next_day`` is the ticker's next trading day.
     """
-    key = ["ticker", "trade_day"]
-    spikes = short_spikes(days).select(*key, F.lit(True).alias("spike"))
-    rows = (days.select(*key, "dp_percentage").join(moving_share(days).select(*key, "pooled_share"), key)
-            .join(spikes, key, "left").withColumn("is_spike", F.coalesce("spike", F.lit(False))).drop("spike"))
-    both = rows.withColumn("day", F.col("trade_day")).unionByName(events, allowMissingColumns=True)
+    volume = ["short_volume", "darkpool_volume", "dp_percentage"]
+    rows = days.where(F.col("ticker").isNotNull()).select("ticker", "trade_day", *volume, F.col("trade_day").alias("day"))
+    both = rows.unionByName(events, allowMissingColumns=True)
     before = (Window.partitionBy("ticker").orderBy(F.unix_date("day")).rangeBetween(-reach, -1))
     sums = {c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n_filings", "insider_net", "n_stories")}
     following = Window.partitionBy("ticker").orderBy("trade_day")
-    return (both.withColumns(sums).where(F.col("trade_day").isNotNull())
+    panel = both.withColumns(sums).where(F.col("trade_day").isNotNull())
+    return (short_spikes(moving_share(panel, keep=[*volume, *sums]), every_day=True)
             .withColumn("next_spike", F.lead("is_spike").over(following))
             .withColumn("next_day", F.lead("trade_day").over(following))
             .select(*PANEL_COLUMNS, "next_day"))

@@ -153,34 +153,43 @@ def exact_product(volume: Column, times: int, total: Column) -> Column:
     return F.struct((scaled * high + carry).cast(whole).alias("high"), (product % unit).cast(whole).alias("low"))
 
 
-def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor: float = 1.5) -> DataFrame:
+def short_spikes(days: DataFrame, lookback: int = 20, min_days: int = 5, factor: float = 1.5,
+                 every_day: bool = False) -> DataFrame:
     """Days whose short share is at least ``factor`` times the pooled share of the
     ticker's preceding ``lookback`` rows.
 
     The comparison day_short * window_total * den >= window_short * day_total * num is
     done on exact decimals, so no floating-point rounding decides a borderline day.
+
+    ``every_day`` gives all rows and columns of ``days`` instead, with ``is_spike`` added.
     """
     w = Window.partitionBy("ticker").orderBy("trade_day").rowsBetween(-lookback, -1)
     s_sum = F.sum(exact("short_volume")).over(w)
     t_sum = F.sum(exact("darkpool_volume")).over(w)
     n = F.count(F.lit(1)).over(w)
-    windows = days.select("ticker", "trade_day", "short_volume", "darkpool_volume",
-                          s_sum.alias("w_short"), t_sum.alias("w_total"), n.cast("int").alias("window_rows"))
+    sums = {"w_short": s_sum, "w_total": t_sum, "window_rows": n.cast("int")}
+    windows = days.withColumns(sums)
+    if every_day:
+        return windows.withColumn("is_spike", F.coalesce(_is_spike(min_days, factor), F.lit(False))).drop(*sums)
     return spikes_of(windows, min_days, factor).select(
         "ticker", "trade_day", "short_volume", "darkpool_volume", "day_share", "base_share",
         (F.col("day_share") / F.col("base_share")).alias("ratio"), "window_rows")
 
 
-def spikes_of(windows: DataFrame, min_days: int = 5, factor: float = 1.5) -> DataFrame:
-    """The rows whose share is at least ``factor`` times that of ``w_short`` and ``w_total``, with both shares."""
+def _is_spike(min_days: int, factor: float) -> Column:
+    """Whether a row's share is at least ``factor`` times that of its ``w_short`` and ``w_total``."""
     frac = Fraction(str(factor))
     lhs = exact_product(F.col("short_volume"), frac.denominator, F.col("w_total"))
     rhs = exact_product(F.col("darkpool_volume"), frac.numerator, F.col("w_short"))
+    return ((F.col("window_rows") >= min_days) & (F.col("w_short") > 0) & (F.col("w_total") > 0)
+            & (F.col("darkpool_volume") > 0) & (F.col("short_volume") > 0) & (lhs >= rhs))
+
+
+def spikes_of(windows: DataFrame, min_days: int = 5, factor: float = 1.5) -> DataFrame:
+    """The rows whose share is at least ``factor`` times that of ``w_short`` and ``w_total``, with both shares."""
     base = F.col("w_short").cast("double") / F.col("w_total").cast("double")
     day = F.col("short_volume") / F.col("darkpool_volume")
-    return (windows.where((F.col("window_rows") >= min_days) & (F.col("w_short") > 0) & (F.col("w_total") > 0)
-                   & (F.col("darkpool_volume") > 0) & (F.col("short_volume") > 0) & (lhs >= rhs))
-            .withColumn("day_share", day).withColumn("base_share", base))
+    return windows.where(_is_spike(min_days, factor)).withColumn("day_share", day).withColumn("base_share", base)
 
 
 def spikes_as_known(asked: DataFrame, days: DataFrame, lookback: int = 20) -> DataFrame:
@@ -203,12 +212,15 @@ def spikes_as_known(asked: DataFrame, days: DataFrame, lookback: int = 20) -> Da
     return spikes_of(windows).select("ticker", "trade_day", "known_before")
 
 
-def moving_share(days: DataFrame, rows: int = 20) -> DataFrame:
-    """Pooled short share over each row and up to ``rows - 1`` preceding rows of its ticker."""
+def moving_share(days: DataFrame, rows: int = 20, keep: Sequence[str] = ()) -> DataFrame:
+    """Pooled short share over each row and up to ``rows - 1`` preceding rows of its ticker.
+
+    ``keep`` names further columns of ``days`` to pass on.
+    """
     w = Window.partitionBy("ticker").orderBy("trade_day").rowsBetween(-(rows - 1), 0)
     total = F.sum(exact("darkpool_volume")).over(w)
     short = F.sum(exact("short_volume")).over(w)
-    return days.select("ticker", "trade_day", F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
+    return days.select("ticker", "trade_day", *keep, F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
                        F.when(total != 0, short.cast("double") / total.cast("double")).alias("pooled_share"))
 
 

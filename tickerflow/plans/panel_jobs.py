@@ -16,7 +16,7 @@ FORECAST_START = "2024-05-01"
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel, with each row's next trading day."""
-    days = stage(spark, ticker_days(short_volume_jobs.daily_rows_view(spark, data_dir)), "panel_days")
+    days = ticker_days(short_volume_jobs.daily_rows_view(spark, data_dir))
     events = ops.daily_events(filing_jobs.filing_records_view(spark, data_dir), news_jobs.records_view(spark, data_dir))
     return stage(spark, ops.day_panel(days, events), "ticker_day_panel")
 
