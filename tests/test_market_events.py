@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tests import filing_bruteforce as brute
 from tickerflow.operators import short_volume as sops
 from tickerflow.operators.key_store import KeyStore
-from tickerflow.plans import daily_jobs, filing_jobs, short_volume_jobs, signal_jobs
+from tickerflow.plans import daily_jobs, filing_jobs, load_store, short_volume_jobs, signal_jobs
 from tickerflow.plans.load_store import LoadStore
+from tickerflow.plans.staging import stage
 from tickerflow.session import fresh_path
 
 
@@ -197,6 +198,21 @@ def test_an_append_reads_only_the_days_it_touches(spark):
     assert [r.n_added for r in store.log().where("table_name = 'short_volume'").orderBy("run").collect()] == [2, 1]
 
 
+def test_only_later_loads_compare_and_stage_the_volume(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(load_store, "stage", lambda session, df, name: staged.append(name) or stage(session, df, name))
+    row = lambda d, t: (d, t, None, None, 2, None, None)
+    schema = "trading_date string, ticker string, trade_day date, short_volume long, darkpool_volume long, dp_percentage double, file_date string"
+    no_filings = spark.createDataFrame([], "raw_link string, filing_day date")
+    store = LoadStore(spark, fresh_path(spark, "store"))
+    store.load(no_filings, spark.createDataFrame([row("--", ""), row("2024-01-03", "A")], schema))
+    assert staged == []
+    store.load(no_filings, spark.createDataFrame([row("--", ""), row("2024-01-03", "B")], schema))
+    assert staged == ["load_volume"]
+    log = store.log().where("table_name = 'short_volume'").orderBy("run").collect()
+    assert [(r.n_added, r.n_stored) for r in log] == [(2, 2), (1, 3)]
+
+
 def test_key_store_forgets_and_survives_replays(spark):
     store = KeyStore(spark, fresh_path(spark, "keys"), "key string, seen int", merge_every=3)
     rows = lambda *v: spark.createDataFrame(list(v), "key string, seen int")
